@@ -50,7 +50,8 @@ def fit_forest(train: DataFrame, trees: int = 500, depth: int = 8, features: str
     """Random forest of Gini trees; ``auto`` is taken as ``sqrt`` for classification."""
     strategy = "sqrt" if features == "auto" else features
     rf = RandomForestClassifier(featuresCol="fv", labelCol="y", numTrees=trees, maxDepth=depth,
-                                featureSubsetStrategy=strategy, impurity="gini", seed=seed)
+                                featureSubsetStrategy=strategy, impurity="gini", seed=seed,
+                                maxMemoryInMB=1024)
     return rf.fit(_ml(train))
 
 

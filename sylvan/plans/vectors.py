@@ -248,6 +248,68 @@ def knn_best_candidate(v: DataFrame, grid: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ Spark ML grids
 
+SVM_EPOCHS = 60
+SVM_BATCH = 32
+
+
+def _svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
+    """Cross-validate all SVM candidates at once.
+
+    Linear candidates use the raw features and RBF candidates random Fourier
+    features of their ``gamma``; every (candidate, fold) soft-margin SVM is a
+    job of the shared-epoch trainer, so the whole grid costs one Spark job per
+    epoch instead of one per solver iteration and fit.
+    """
+    spark = v.sparkSession
+    cands = tuning.candidates(grid, "svm")
+    classes = n_classes(v)
+    folded = folded_train(v, stratified=True).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    distinct = [c for c in cands if c["equivalent_to"] == c["candidate_id"]]
+
+    def group_of(c):
+        return "linear" if c["values"]["kernel"] == "linear" else f"rbf:{float(c['values']['gamma'])!r}"
+
+    groups: dict[str, list] = {}
+    for c in distinct:
+        groups.setdefault(group_of(c), []).append(c)
+
+    def features_for(rows: DataFrame, g: str) -> DataFrame:
+        if g == "linear":
+            return rows
+        z = clf.rbf_features(rows, float(g.split(":", 1)[1]), RBF_DIM, SEED)
+        return z.drop("features").withColumnRenamed("z", "features")
+
+    all_preds = None
+    for g, members in groups.items():
+        rows = features_for(folded, g).persist(StorageLevel.MEMORY_AND_DISK)
+        width = width_of(rows)
+        jobs, keys = [], []
+        for c in members:
+            for f in sorted(sizes):
+                n_fit = max(total - sizes[f], 1)
+                spec = nn.NetSpec("svm", 0, 0, classes, width, SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
+                                  1.0 / (float(c["values"]["C"]) * n_fit))
+                jobs.append(nn.TrainJob(spec, holdout=f))
+                keys.append((c["candidate_id"], f))
+        states = nn.fit_many(rows, jobs, fold_col="fold")
+        models = {k: (j.spec, s.params) for k, j, s in zip(keys, jobs, states)}
+        pred = nn.predict_many(rows, models, route_col="fold").withColumnRenamed("key", "candidate_id")
+        all_preds = pred if all_preds is None else all_preds.unionByName(pred)
+    preds = all_preds.join(folded.select("id", "fold", F.col("label").alias("actual")), "id")
+    scores = metrics.classification_scores(preds, ["candidate_id", "fold"])
+    summary = tuning.summarise(_spread(cands, scores), _cands_df(spark, cands)).persist()
+    summary.count()
+    best = _best(summary, cands)
+    g = group_of(best)
+    rows = features_for(train_rows(v), g)
+    spec = nn.NetSpec("svm", 0, 0, classes, width_of(rows), SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
+                      1.0 / (float(best["values"]["C"]) * max(total, 1)))
+    final = nn.fit_many(rows, [nn.TrainJob(spec)])[0]
+    return GridResult(summary, best, (g, spec, final.params))
+
+
 def _svm_fitter(c: dict):
     vals = c["values"]
     C = float(vals["C"])
@@ -301,7 +363,7 @@ def ml_grid(v: DataFrame, grid: DataFrame, family: str, fitter, stratified: bool
 
 
 def svm_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return ml_grid(v, grid, "svm", _svm_fitter).summary
+    return _svm_grid(v, grid).summary
 
 
 def forest_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
