@@ -10,6 +10,7 @@ does).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -129,9 +130,16 @@ def nearest_training_vectors(v: DataFrame, k: int = 4) -> DataFrame:
                                       "neighbour_class", "distance")
 
 
-def approx_nearest_vectors(v: DataFrame, k: int = 4, probes: int = 3, group_rows: int = 64) -> DataFrame:
-    """About the k nearest train rows: only the nearest pivot groups are searched."""
-    index = neighbors.PivotIndex(_index_rows(train_rows(v)), group_rows)
+# Share of k-means groups searched per query by the approximate neighbour search.
+# Unclustered 64-wide embeddings need more than half of them for 90 percent recall.
+PROBE_FRACTION = 0.6
+
+
+def approx_nearest_vectors(v: DataFrame, k: int = 4, probe_fraction: float = PROBE_FRACTION,
+                           group_rows: int = 64) -> DataFrame:
+    """About the k nearest train rows: only the nearest k-means groups are searched."""
+    index = neighbors.PivotIndex(_index_rows(train_rows(v)), group_rows, clustered=True)
+    probes = max(1, math.ceil(probe_fraction * len(index.pivots)))
     nb = index.query_approx(_queries(test_rows(v)), k, probes)
     return nb.select(F.col("qid").alias("id"), "rank", F.col("nid").alias("neighbour_id"), "distance")
 
