@@ -105,6 +105,32 @@ def with_lab_a(pixels: DataFrame) -> DataFrame:
     return pixels.withColumn("a", lab_a(F.col("b"), F.col("g"), F.col("r")))
 
 
+def _histogram_thresholds(pixels_a: DataFrame) -> DataFrame:
+    """Otsu threshold per image from its histogram of ``a`` (at most 256 rows).
+
+    Running sums over the histogram ordered by ``a`` give ``n0`` and ``s0`` for
+    every candidate ``t``; the criterion ``(s*n0 - s0*n)^2 / (n0*(n - n0))`` is
+    evaluated in double precision and the lowest ``t`` reaching the maximum
+    wins.  With one distinct value there is no candidate and the threshold is 0.
+    """
+    hist = pixels_a.groupBy("image_id", "a").agg(F.count(F.lit(1)).alias("cnt"))
+    upto = Window.partitionBy("image_id").orderBy("a").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("image_id")
+    cnt, a = F.col("cnt").cast("double"), F.col("a").cast("double")
+    h = (hist.withColumn("n0", F.sum(cnt).over(upto)).withColumn("s0", F.sum(cnt * a).over(upto))
+         .withColumn("n", F.sum(cnt).over(whole)).withColumn("s", F.sum(cnt * a).over(whole)))
+    n0, s0, n, s = F.col("n0"), F.col("s0"), F.col("n"), F.col("s")
+    crit = F.when(n0 < n, F.pow(s * n0 - s0 * n, 2) / (n0 * (n - n0)))
+    best = (h.groupBy("image_id")
+            .agg(F.max(F.struct(crit.alias("c"), (-F.col("a")).alias("neg_a"))).alias("b"),
+                 F.collect_list(F.struct("a", "cnt")).alias("hist")))
+    threshold = F.when(F.col("b.c").isNull(), F.lit(0)).otherwise(-F.col("b.neg_a")).cast("int")
+    best = best.withColumn("threshold", threshold)
+    kept = F.aggregate("hist", F.lit(0).cast("long"),
+                       lambda acc, e: acc + F.when(e["a"] <= F.col("threshold"), e["cnt"]).otherwise(0))
+    return best.select("image_id", "threshold", kept.cast("int").alias("kept_pixels"))
+
+
 def _otsu_columns(pixels_a: DataFrame) -> DataFrame:
     """Add ``threshold`` to every pixel row with windows over the image's own rows.
 
@@ -132,9 +158,7 @@ def _otsu_columns(pixels_a: DataFrame) -> DataFrame:
 
 def otsu_thresholds(pixels_a: DataFrame) -> DataFrame:
     """Otsu threshold of ``a`` per image and how many pixels it keeps."""
-    t = _otsu_columns(pixels_a)
-    return t.groupBy("image_id").agg(F.first("threshold").alias("threshold"),
-                                     F.count_if(F.col("a") <= F.col("threshold")).cast("int").alias("kept_pixels"))
+    return _histogram_thresholds(pixels_a)
 
 
 def mask(pixels_t: DataFrame) -> DataFrame:
@@ -206,11 +230,13 @@ def gradients(pixels: DataFrame) -> DataFrame:
     row = Window.partitionBy("image_id", "y").orderBy("x")
     col = Window.partitionBy("image_id", "x").orderBy("y")
     p = pixels.select("image_id", "y", "x", "b", "g", "r")
-    for c in ("r", "g", "b"):
-        p = (p.withColumn(f"dx_{c}", F.when((F.col("x") > 0) & (F.col("x") < SIZE - 1),
-                                              F.lead(c).over(row) - F.lag(c).over(row)).otherwise(0))
-             .withColumn(f"dy_{c}", F.when((F.col("y") > 0) & (F.col("y") < SIZE - 1),
-                                              F.lead(c).over(col) - F.lag(c).over(col)).otherwise(0)))
+    # All row-window columns first, then all column-window columns: two sorts in all.
+    inner_x = (F.col("x") > 0) & (F.col("x") < SIZE - 1)
+    inner_y = (F.col("y") > 0) & (F.col("y") < SIZE - 1)
+    p = p.select("*", *[F.when(inner_x, F.lead(c).over(row) - F.lag(c).over(row)).otherwise(0).alias(f"dx_{c}")
+                        for c in ("r", "g", "b")])
+    p = p.select("*", *[F.when(inner_y, F.lead(c).over(col) - F.lag(c).over(col)).otherwise(0).alias(f"dy_{c}")
+                        for c in ("r", "g", "b")])
     m2 = {c: F.col(f"dx_{c}") * F.col(f"dx_{c}") + F.col(f"dy_{c}") * F.col(f"dy_{c}") for c in ("r", "g", "b")}
     pick_r = (m2["r"] >= m2["g"]) & (m2["r"] >= m2["b"])
     pick_g = ~pick_r & (m2["g"] >= m2["b"])
@@ -276,19 +302,25 @@ def hog_layout(blocks: DataFrame, image_ids: DataFrame | None = None) -> DataFra
     Windows slide by 8 and are emitted row by row; within a window, blocks go
     column by column, then the 36 block values (cells column by column, then bins).
     """
-    per = BLOCKS_PER_WIN_AXIS
+    img = _image_blocks(blocks, image_ids)
+    order = F.array(*[F.lit(b + 1) for b in layout_blocks()])
+    picked = F.transform(order, lambda b: F.element_at(F.col("bl"), b))
+    return img.select("image_id", F.flatten(picked).alias("features"))
 
-    def value(pos: Column) -> Column:
-        win = (pos / WINDOW_LEN).cast("int")
-        within = pos % WINDOW_LEN
-        b = (within / BLOCK_LEN).cast("int")
-        k = within % BLOCK_LEN
-        wy, wx = (win / WINDOWS_PER_AXIS).cast("int"), win % WINDOWS_PER_AXIS
-        by, bx = wy + b % per, wx + (b / per).cast("int")
-        return F.element_at(F.element_at(F.col("bl"), by * BLOCKS_PER_AXIS + bx + 1), k + 1)
 
-    img = _image_blocks(blocks, image_ids)
-    return img.select("image_id", F.transform(F.sequence(F.lit(0), F.lit(HOG_LEN - 1)), value).alias("features"))
+def layout_blocks() -> list[int]:
+    """Block index (row-major over the 7x7 blocks) of each of the 225 slots of the descriptor.
+
+    Windows slide by 8 and go row by row; inside a window, blocks go column by column.
+    """
+    per = BLOCKS_PER_WIN_AXIS
+    out = []
+    for wy in range(WINDOWS_PER_AXIS):
+        for wx in range(WINDOWS_PER_AXIS):
+            for bxi in range(per):
+                for byi in range(per):
+                    out.append((wy + byi) * BLOCKS_PER_AXIS + wx + bxi)
+    return out
 
 
 def block_repeats(index: int) -> int:
