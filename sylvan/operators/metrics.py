@@ -82,3 +82,29 @@ def classification_scores(df: DataFrame, keys: list[str] | None = None, actual:
     keys = keys or []
     s = scores(pair_counts(df, keys, actual, predicted), keys)
     return s.select(*keys, "n", "accuracy", "macro_f1", "kappa")
+
+
+class ClassificationScoreEvaluator:
+    """Evaluator-style wrapper: one of accuracy, macro_f1 or kappa of a predictions table.
+
+    ``evaluate(df)`` returns a float computed by the same single aggregate as
+    ``classification_scores``; ``evaluate_all`` returns all three at once, so
+    one fit can be scored for every metric.
+    """
+
+    def __init__(self, metric: str = "accuracy", actual: str = "actual", predicted: str = "predicted"):
+        if metric not in ("accuracy", "macro_f1", "kappa"):
+            raise ValueError(f"unknown metric {metric}")
+        self.metric, self.actual, self.predicted = metric, actual, predicted
+
+    def evaluate_all(self, df: DataFrame) -> dict:
+        rows = classification_scores(df, [], self.actual, self.predicted).collect()
+        if not rows:
+            return {"n": 0, "accuracy": None, "macro_f1": None, "kappa": None}
+        return rows[0].asDict()
+
+    def evaluate(self, df: DataFrame):
+        return self.evaluate_all(df)[self.metric]
+
+    def isLargerBetter(self) -> bool:
+        return True

@@ -59,3 +59,9 @@ def con(sf001):
 ])
 def test_diagnosis_queries_match_reference_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
+
+
+def test_evaluator_reports_each_metric(spark):
+    ev = metrics.ClassificationScoreEvaluator("kappa")
+    assert ev.evaluate(_predictions(spark)) == pytest.approx(0.25)
+    assert metrics.ClassificationScoreEvaluator("macro_f1").evaluate(_predictions(spark)) == pytest.approx(13 / 30)
