@@ -8,6 +8,8 @@ buckets, so no window ever runs over a whole table in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +31,29 @@ def weighted_split(df: DataFrame, id_col: str, test_per_10000: int = 3000,
         "split", F.when(F.col("h") % 10000 < test_per_10000, "test").otherwise("train"))
 
 
+# Rows aimed for per hash bucket when ranking, and the bucket-count bounds.
+ROWS_PER_BUCKET = 250_000
+MIN_BITS, MAX_BITS = 8, 20
+
+
+def bucket_bits(n_rows: int) -> int:
+    """Hash bits for ranking ``n_rows`` rows: about ROWS_PER_BUCKET rows per window."""
+    need = math.ceil(math.log2(max(n_rows, 1) / ROWS_PER_BUCKET)) if n_rows > ROWS_PER_BUCKET else 0
+    return min(MAX_BITS, max(MIN_BITS, need))
+
+
 def exact_rank(df: DataFrame, order_cols: list[str], h_col: str = "h",
-               group_cols: list[str] | None = None, bits: int = 12) -> DataFrame:
+               group_cols: list[str] | None = None, bits: int | None = None) -> DataFrame:
     """Add ``rank`` (from 1) by ``order_cols`` within ``group_cols``.
 
     ``order_cols`` must start with the 32-bit hash ``h_col``.  Rows are ranked
     inside ``(group, bucket)`` windows, where the bucket is the top ``bits`` bits
-    of the hash, and offset by the row count of earlier buckets.  The bucket
-    count table is small (groups x 2**bits) and broadcast back.
+    of the hash (sized from the row count so one window holds about
+    ROWS_PER_BUCKET rows), and offset by the row count of earlier buckets.  The
+    bucket count table (groups x 2**bits rows at most) is broadcast back.
     """
+    if bits is None:
+        bits = bucket_bits(df.count())
     g = list(group_cols or [])
     b = df.withColumn("_bucket", hash_bucket(h_col, bits))
     counts = b.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
