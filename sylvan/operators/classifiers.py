@@ -42,7 +42,9 @@ def fit_linear_svm(train: DataFrame, C: float = 10.0, max_iter: int = 100):
     n = train.count()
     svc = LinearSVC(featuresCol="fv", labelCol="y", regParam=1.0 / (C * max(n, 1)),
                     standardization=False, maxIter=max_iter, tol=1e-6)
-    return OneVsRest(classifier=svc, featuresCol="fv", labelCol="y").fit(_ml(train))
+    classes = int(train.agg(F.max("label")).first()[0] or 0) + 1
+    ovr = OneVsRest(classifier=svc, featuresCol="fv", labelCol="y", parallelism=min(max(classes, 1), 8))
+    return ovr.fit(_ml(train))
 
 
 def fit_forest(train: DataFrame, trees: int = 500, depth: int = 8, features: str = "sqrt",
