@@ -4,8 +4,8 @@ Input: ``(id, label, features array<double>, h, split)`` with integer class
 labels, ``h`` the id hash and ``split`` train or test.  Each job fits on the
 train rows and predicts or scores the test rows; tuning jobs cross-validate
 over ten folds of the train rows (stratified by label for SVM, neighbour and
-forest models; plain for the networks, as the reference's network wrapper
-does).
+forest models; plain for the networks, as scikit-learn-style network
+wrappers do).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ RBF_GAMMA = 0.5
 RBF_DIM = 1024
 SEED = 42
 # Adam step size for the networks.  Keras defaults to 0.001, which barely moves
-# a network in the 3 epochs of the reference settings; 0.01 trains it.
+# a network in the 3 epochs of the standard settings; 0.01 trains it.
 NET_LR = 0.01
 
 
