@@ -39,11 +39,9 @@ def parse_car_lines(lines: DataFrame) -> ParsedLines:
     """Split data lines into typed valid rows and quarantined lines with a reason."""
     p = csv.prepared_lines(lines).filter(~F.col("is_header"))
     value = {c: F.col("fields")[i] for i, c in enumerate(HEADER)}
-    typed = {}
     checks = []
     for c, t in INTEGER_COLUMNS.items():
         v = value[c]
-        typed[c] = F.when(v == "", F.lit(None)).otherwise(F.expr(f"try_cast(_v_{c} AS {t})"))
         bad = (v != "") & (~csv.is_integer_text(v) | F.expr(f"try_cast(_v_{c} AS {t})").isNull())
         checks.append((bad, c))
     for c, v in value.items():
