@@ -104,10 +104,10 @@ def compare_families(v: DataFrame) -> dict:
 
 
 def _network_family(fold_rows: DataFrame, test: DataFrame, jobs: list, folds: list):
-    states = nn.fit_many(fold_rows, jobs, fold_col="fold")
-    models = {(0, f): (j.spec, s.params) for f, j, s in zip(folds, jobs[:-1], states[:-1])}
-    cv = nn.predict_many(fold_rows, models, route_col="fold").join(fold_rows.select("id", "fold"), "id")
-    final = nn.predict_many(test, {(0, None): (jobs[-1].spec, states[-1].params)})
+    """Held-out fold predictions of the fold jobs, and test predictions of the final job."""
+    cv = nn.cross_validate_many(fold_rows, jobs[:-1], "fold").join(fold_rows.select("id", "fold"), "id")
+    final_state = nn.fit_many(fold_rows.drop("fold"), [jobs[-1]])[0]
+    final = nn.predict_many(test, {(0, None): (jobs[-1].spec, final_state.params)})
     return cv.select("id", "fold", "predicted"), final.select("id", "predicted")
 
 

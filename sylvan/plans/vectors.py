@@ -301,9 +301,7 @@ def _svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
                                   1.0 / (float(c["values"]["C"]) * n_fit))
                 jobs.append(nn.TrainJob(spec, holdout=f))
                 keys.append((c["candidate_id"], f))
-        states = nn.fit_many(rows, jobs, fold_col="fold")
-        models = {k: (j.spec, s.params) for k, j, s in zip(keys, jobs, states)}
-        pred = nn.predict_many(rows, models, route_col="fold").withColumnRenamed("key", "candidate_id")
+        pred = _held_out(rows, jobs, keys)
         all_preds = pred if all_preds is None else all_preds.unionByName(pred)
     preds = all_preds.join(folded.select("id", "fold", F.col("label").alias("actual")), "id")
     scores = metrics.classification_scores(preds, ["candidate_id", "fold"])
@@ -318,6 +316,14 @@ def _svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     return GridResult(summary, best, (g, spec, final.params))
 
 
+def _held_out(rows: DataFrame, jobs: list, keys: list) -> DataFrame:
+    """Held-out predictions ``(candidate_id, id, predicted)`` of (candidate, fold) jobs."""
+    spark = rows.sparkSession
+    pred = nn.cross_validate_many(rows, jobs, "fold")
+    key_tbl = spark.createDataFrame([(i, cid) for i, (cid, _) in enumerate(keys)], "job int, candidate_id int")
+    return pred.join(F.broadcast(key_tbl), "job").select("candidate_id", "id", "predicted")
+
+
 def _svm_fitter(c: dict):
     vals = c["values"]
     C = float(vals["C"])
@@ -399,11 +405,8 @@ def network_grid(v: DataFrame, grid: DataFrame, family: str, lr: float = NET_LR)
         for f in present:
             jobs.append(nn.TrainJob(spec_of(c), holdout=f))
             keys.append((c["candidate_id"], f))
-    states = nn.fit_many(folded, jobs, fold_col="fold")
-    models = {(cid, f): (job.spec, st.params) for (cid, f), job, st in zip(keys, jobs, states)}
-    pred = nn.predict_many(folded, models, route_col="fold")
-    preds = (pred.withColumnRenamed("key", "candidate_id")
-             .join(folded.select("id", "fold", F.col("label").alias("actual")), "id"))
+    pred = _held_out(folded, jobs, keys)
+    preds = pred.join(folded.select("id", "fold", F.col("label").alias("actual")), "id")
     scores = metrics.classification_scores(preds, ["candidate_id", "fold"])
     summary = tuning.summarise(scores, _cands_df(spark, cands)).persist()
     summary.count()
