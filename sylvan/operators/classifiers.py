@@ -33,6 +33,21 @@ def _ml(df: DataFrame) -> DataFrame:
     return df.select("id", *cols)
 
 
+# Training rows per partition when laying out data for a fit.
+FIT_ROWS_PER_PARTITION = 50_000
+
+
+def _ml_fit(df: DataFrame) -> DataFrame:
+    """Training rows in a fixed layout: hash-partitioned by id and sorted by id.
+
+    Spark's bootstrap sampling and summation order follow the partitions, so
+    a fixed layout makes a seeded fit give the same model on every run.
+    """
+    n = df.count()
+    parts = max(1, math.ceil(n / FIT_ROWS_PER_PARTITION))
+    return _ml(df).repartition(parts, "id").sortWithinPartitions("id")
+
+
 def fit_linear_svm(train: DataFrame, C: float = 10.0, max_iter: int = 100):
     """One-vs-rest linear SVMs with the soft-margin weight ``C``.
 
@@ -44,7 +59,7 @@ def fit_linear_svm(train: DataFrame, C: float = 10.0, max_iter: int = 100):
                     standardization=False, maxIter=max_iter, tol=1e-6)
     classes = int(train.agg(F.max("label")).first()[0] or 0) + 1
     ovr = OneVsRest(classifier=svc, featuresCol="fv", labelCol="y", parallelism=min(max(classes, 1), 8))
-    return ovr.fit(_ml(train))
+    return ovr.fit(_ml_fit(train))
 
 
 def fit_forest(train: DataFrame, trees: int = 500, depth: int = 8, features: str = "sqrt",
@@ -54,7 +69,7 @@ def fit_forest(train: DataFrame, trees: int = 500, depth: int = 8, features: str
     rf = RandomForestClassifier(featuresCol="fv", labelCol="y", numTrees=trees, maxDepth=depth,
                                 featureSubsetStrategy=strategy, impurity="gini", seed=seed,
                                 maxMemoryInMB=1024)
-    return rf.fit(_ml(train))
+    return rf.fit(_ml_fit(train))
 
 
 def fit_perceptron(train: DataFrame, hidden: tuple[int, ...] = (64, 32), classes: int = 3,
@@ -63,7 +78,7 @@ def fit_perceptron(train: DataFrame, hidden: tuple[int, ...] = (64, 32), classes
     width = train.select(F.max(F.size("features"))).first()[0]
     mlp = MultilayerPerceptronClassifier(featuresCol="fv", labelCol="y", layers=[width, *hidden, classes],
                                          seed=seed, maxIter=max_iter)
-    return mlp.fit(_ml(train))
+    return mlp.fit(_ml_fit(train))
 
 
 def predict(model, rows: DataFrame, with_probability: bool = False) -> DataFrame:
