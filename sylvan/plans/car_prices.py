@@ -190,7 +190,7 @@ class PriceModelReport:
 def price_model_report(spark: SparkSession, base_dir: str) -> PriceModelReport:
     listings = _listings(spark, base_dir)
     p = build_pipeline(listings)
-    pred = p.predictions()
+    pred = p.predictions().persist(StorageLevel.MEMORY_AND_DISK)
     return PriceModelReport(
         null_counts=lst.null_counts(listings),
         profile=lst.column_profile(listings),
