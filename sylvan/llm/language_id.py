@@ -18,7 +18,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sylvan.functions.schema import with_fields
 from sylvan.llm.rows import encoded_texts
 from sylvan.llm.splits import held_out
 from sylvan.session import ship_package
@@ -122,37 +124,55 @@ def build_trees(languages: list[str], counts: pd.DataFrame) -> ContextTrees:
     return ContextTrees(languages, symbols, contexts, rows, bits)
 
 
-def predict_language(docs: DataFrame, trees: ContextTrees | None, *keep: Column | str) -> DataFrame:
-    """Return the columns ``keep`` of ``docs(text)`` with ``lang_pred, score, bits_per_byte``.
+def judge(text: str | None, trees: ContextTrees | None) -> tuple[str, float, float | None]:
+    """The language of one text, its share of the probability over all languages, and its code length per byte.
 
-    ``score`` is the winner's share of the probability over all learned languages, ``bits_per_byte`` its
-    code length.  A text that is null or has no letter, and every text if no language was learned, gives
-    ``und``, score 0 and no code length.  Of equal code lengths the first language by name wins.
+    A text that is null or has no letter, and every text if no language was learned, gives ``und``, 0 and None.
+    Of equal code lengths the first language by name wins.
     """
+    if trees is None or not any(map(str.isalpha, text or "")):
+        return "und", 0.0, None
+    data = text.encode()
+    bits = trees.code_lengths(data)
+    best = int(bits.argmin())
+    return trees.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()), bits[best] / len(data)
+
+
+def predict_language(docs: DataFrame, trees: ContextTrees | None, *keep: Column | str) -> DataFrame:
+    """Return the columns ``keep`` of ``docs(text)`` with ``lang_pred, score, bits_per_byte``; see :func:`judge`."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(trees)
-    kept = docs.select(*keep)
-
-    def judge(text: str) -> tuple[str, float, float | None]:
-        if shared.value is None or not any(map(str.isalpha, text)):
-            return "und", 0.0, None
-        data = text.encode()
-        bits = shared.value.code_lengths(data)
-        best = int(bits.argmin())
-        return shared.value.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()), bits[best] / len(data)
+    named = docs.select(*keep, "text")
+    added = (("lang_pred", T.StringType(), pa.string()), ("score", T.DoubleType(), pa.float64()), ("bits_per_byte", T.DoubleType(), pa.float64()))
+    schema = with_fields(T.StructType(named.schema.fields[:-1]), *[a[:2] for a in added])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [judge(t or "") for t in batch.column(batch.num_columns - 1).to_pylist()]
-            names = [f"k{i}" for i in range(batch.num_columns - 1)] + ["lang_pred", "score", "bits_per_byte"]
-            kinds = (pa.string(), pa.float64(), pa.float64())
-            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
+            found = [judge(t, shared.value) for t in batch.column(batch.num_columns - 1).to_pylist()]
+            columns = [pa.array([f[i] for f in found], kind) for i, (_, _, kind) in enumerate(added)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names)
 
-    out = "".join(f"k{i} {f.dataType.simpleString()}, " for i, f in enumerate(kept.schema)) + "lang_pred string, score double, bits_per_byte double"
-    named = docs.select(*keep, "text").toDF(*[f"k{i}" for i in range(len(kept.columns))], "text")
-    return named.mapInArrow(run, out).toDF(*kept.columns, "lang_pred", "score", "bits_per_byte")
+    return named.mapInArrow(run, schema)
+
+
+def keep_recognised(docs: DataFrame, trees: ContextTrees | None, max_bits_per_byte: float = 8.0) -> DataFrame:
+    """The rows of ``docs(text)`` in a language that ``trees`` know, with all their columns.
+
+    Left out are texts without a letter, and those that even the best language codes in ``max_bits_per_byte``
+    or more: at 8, no shorter than the bytes themselves.  If no language was learned, nothing is recognised.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared, at = spark.sparkContext.broadcast(trees), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [judge(t, shared.value)[2] for t in batch.column(at).to_pylist()]
+            yield batch.filter(pa.array([b is not None and b < max_bits_per_byte for b in bits], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

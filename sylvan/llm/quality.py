@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sylvan.functions.schema import with_fields
 from sylvan.llm.rows import encoded_texts
 from sylvan.llm.splits import held_out
 from sylvan.session import ship_package
@@ -156,17 +158,16 @@ def score_quality(docs: DataFrame, model: AdditiveModel, *keep: Column | str) ->
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    kept = docs.select(*keep)
+    named = docs.select(*keep, "text")
+    schema = with_fields(T.StructType(named.schema.fields[:-1]), ("score", T.DoubleType()))
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([text_features(t) for t in encoded_texts(batch.column(batch.num_columns - 1))]).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shared.value.score(rows))],
-                                             [*(f"k{i}" for i in range(batch.num_columns - 1)), "score"])
+            rows = np.array([text_features(t) for t in encoded_texts(batch.column(batch.num_columns - 1))], float).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shared.value.score(rows))], names)
 
-    named = docs.select(*keep, "text").toDF(*[f"k{i}" for i in range(len(kept.columns))], "text")
-    out = "".join(f"k{i} {f.dataType.simpleString()}, " for i, f in enumerate(kept.schema)) + "score double"
-    return named.mapInArrow(run, out).toDF(*kept.columns, "score")
+    return named.mapInArrow(run, schema)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
