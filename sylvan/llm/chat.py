@@ -63,7 +63,7 @@ def fold_events(log: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     event = F.struct("seq", (F.col("kind") != "delta").alias("resets"), text.alias("text"))
     messages = (log.groupBy("conv_id", "message")
-                .agg(F.min("seq").alias("place"), F.min_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
+                .agg(F.min("seq").alias("place"), F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"),
                      F.array_sort(F.collect_list(F.when(F.col("kind").isin("delta", "edit", "regenerate"), event))).alias("events"))
                 .withColumn("last", F.greatest(F.lit(1), F.array_max(F.transform("events", lambda e, i: F.when(e["resets"], i + 1))))))
     left = F.slice("events", F.col("last"), F.greatest(F.lit(0), F.size("events") - F.col("last") + 1))

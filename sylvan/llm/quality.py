@@ -88,6 +88,13 @@ def _tree(gain: np.ndarray, weight: np.ndarray, leaves: int) -> np.ndarray:
     return value
 
 
+def _quarters(cells: np.ndarray) -> np.ndarray:
+    """Sums of the four parts that a cut after each row and column leaves: low-low, low-high, high-low, high-high."""
+    low = cells.cumsum(0).cumsum(1)
+    rows, columns = low[:, -1:], low[-1:, :]
+    return np.stack([low, rows - low, columns - low, low[-1, -1] - rows - columns + low])
+
+
 def fit_additive(rows: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float = 0.15, leaves: int = 3,
                  max_bins: int = 32, n_pairs: int = 4) -> AdditiveModel:
     """Fit by cyclic boosting of the log loss; without rows or with one label only, the model is its start value."""
@@ -111,14 +118,15 @@ def fit_additive(rows: np.ndarray, labels: np.ndarray, rounds: int = 150, rate:
             total += step[bins[k]]
 
     def quadrants(i: int, j: int) -> tuple[float, np.ndarray]:
+        """Cut both features once, where the four parts' errors differ most; return the gain and each cell's value."""
         shape = len(model.tables[i]), len(model.tables[j])
         gain, weight = (np.bincount(bins[i] * shape[1] + bins[j], x, shape[0] * shape[1]).reshape(shape) for x in errors())
-        a, b = _best_cut(gain.sum(1), weight.sum(1))[0], _best_cut(gain.sum(0), weight.sum(0))[0]
-        step, gained = np.zeros(shape), 0.0
-        for at in ((slice(None, a), slice(None, b)), (slice(None, a), slice(b, None)), (slice(a, None), slice(None, b)), (slice(a, None), slice(b, None))):
-            step[at] = gain[at].sum() / (weight[at].sum() + 1)
-            gained += gain[at].sum() * step[at].flat[0] if step[at].size else 0.0
-        return gained, step
+        g, w = (_quarters(x) for x in (gain, weight))
+        won = (g ** 2 / (w + 1)).sum(0)
+        a, b = np.unravel_index(int(won.argmax()), shape)
+        value = (g / (w + 1))[:, a, b]
+        part = 2 * (np.arange(shape[0]) > a)[:, None] + (np.arange(shape[1]) > b)
+        return float(won[a, b]), value[part]
 
     chosen = sorted(combinations(range(rows.shape[1]), 2), key=lambda p: -quadrants(*p)[0])[:n_pairs]
     model.pairs = {(i, j): np.zeros((len(model.tables[i]), len(model.tables[j]))) for i, j in chosen}
