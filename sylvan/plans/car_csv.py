@@ -21,6 +21,7 @@ from sylvan.sources.workspace import new_run_dir
 
 HEADER = ["name", "year", "selling_price", "km_driven", "fuel", "seller_type", "transmission", "owner"]
 INTEGER_COLUMNS = {"year": "int", "selling_price": "bigint", "km_driven": "bigint"}
+LINES_PER_FILE = 1_000_000
 N_FIELDS = len(HEADER)
 
 
@@ -68,15 +69,17 @@ def parse_car_lines(lines: DataFrame) -> ParsedLines:
 def write_ingest(parsed: ParsedLines, table_dir: str) -> None:
     """Write valid rows and quarantine under ``table_dir``; re-runs replace, never add."""
     for name, df in (("valid", parsed.valid), ("quarantine", parsed.quarantine)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A file's lines go to a few tasks, so its partition gets few files and a huge file isn't one task.
+        (df.repartition("file_name", F.floor(F.col("line_no") / LINES_PER_FILE)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(f"{table_dir}/{name}"))
 
 
 def read_ingested(spark: SparkSession, table_dir: str, name: str = "valid") -> DataFrame:
-    df = spark.read.parquet(f"{table_dir}/{name}")
-    if name == "valid":
-        return df.select("file_name", "line_no", *HEADER)
-    return df.select("file_name", "line_no", "line", "reason")
+    """Read one of the two tables with its schema: file names stay text, and a table may be empty."""
+    typed = ", ".join(f"{c} {INTEGER_COLUMNS.get(c, 'string')}" for c in HEADER)
+    schema = f"line_no int, {typed if name == 'valid' else 'line string, reason string'}, file_name string"
+    columns = HEADER if name == "valid" else ["line", "reason"]
+    return spark.read.schema(schema).parquet(f"{table_dir}/{name}").select("file_name", "line_no", *columns)
 
 
 def car_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

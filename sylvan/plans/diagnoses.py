@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylvan.functions.dates import utc_day
 from sylvan.operators import metrics
 from sylvan.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def per_class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_scores(rows: DataFrame) -> DataFrame:
     """accuracy, macro F1 and kappa per model version and UTC day of ``scored_at``."""
     keys = MODEL_KEYS + ["day"]
-    day = rows.withColumn("day", F.to_date(F.col("scored_at")))
+    day = rows.withColumn("day", utc_day("scored_at"))
     s = metrics.scores(metrics.pair_counts(day, keys), keys)
     return s.select(*keys, "n", "accuracy", "macro_f1", "kappa")
 

@@ -5,10 +5,10 @@ in JVM expressions: a line is checked against the CSV grammar with one regular
 expression and split into fields with another, so no row ever passes through
 Python.
 
-Grammar: fields are separated by commas outside double quotes.  A field is
-either unquoted text without commas or quotes, or a quoted text in which a
-doubled quote stands for one quote.  Anything else - an unclosed quote, a quote
-inside unquoted text - makes the line malformed.
+Grammar: fields are separated by commas outside double quotes.  A field that is
+quoted as a whole loses its outer quotes, and a doubled quote in it stands for
+one quote.  Closed quotes inside a longer field are kept as they are.  Only a
+quote that is never closed makes the line malformed.
 """
 
 from __future__ import annotations
@@ -23,12 +23,15 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats (``*+``) never give back what they matched, so long fields and lines need no stack.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:[^,"]++|{_QUOTED})*+'
 # Each field is matched together with the comma before it; a comma is put in
 # front of the line, so no match is ever empty (an empty match would make the
 # scanner skip the next character).
-_LINE_OK = rf"^(?:,{_FIELD})+$"
-_FIELD_CAPTURE = rf',("(?:[^"]|"")*"|[^,"]*)'
+_LINE_OK = rf"^(?:,{_FIELD})++$"
+_FIELD_CAPTURE = rf",({_FIELD})"
+_ALL_QUOTED = rf"^{_QUOTED}$"
 _INTEGER = r"^-?[0-9]+$"
 _NUMBER = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 BOM = "\ufeff"  # byte-order mark as decoded from UTF-8
@@ -46,7 +49,7 @@ def strip_bom(text: Column) -> Column:
 
 def _unquote(f: Column) -> Column:
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(f.rlike(_ALL_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def split_fields(text: Column) -> Column:

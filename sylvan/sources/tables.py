@@ -20,15 +20,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` under ``base_dir`` as a file stream.
+    """Read ``<base_dir>/<name>.parquet`` as a file stream.
 
-    The file source needs a directory, so it watches ``base_dir`` and keeps only
-    files named like the table.  New files dropped next to it with the same name
-    pattern (``<name>*.parquet`` in a sub-folder layout) are picked up as they come.
+    A table that is a folder is watched for new part files.  The file source can't
+    watch a single file, so for one it watches ``base_dir`` and keeps only that name.
     """
-    schema = read_table(spark, base_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path, schema = table_path(base_dir, name), read_table(spark, base_dir, name).schema
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return stream_directory(spark, path, schema, max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sylvan.functions.dates import utc_day
 from sylvan.operators import metrics
 from sylvan.streaming.batches import read_batches, write_batch
 
@@ -49,10 +50,10 @@ def metrics_stream(diagnoses: DataFrame, table_dir: str, checkpoint: str, trigge
         before = read_batches(spark, log_dir, LATEST_SCHEMA).filter(F.col("batch_id") < batch_id)
         old = _latest(before.join(changed.select(*KEYS, "image_id"), [*KEYS, "image_id"], "left_semi"))
         write_batch(changed.drop("batch_id"), log_dir, batch_id)
-        days = (changed.select(*KEYS, F.to_date("scored_at").alias("day"))
-                .unionByName(old.select(*KEYS, F.to_date("scored_at").alias("day"))).distinct())
+        days = (changed.select(*KEYS, utc_day("scored_at").alias("day"))
+                .unionByName(old.select(*KEYS, utc_day("scored_at").alias("day"))).distinct())
         upto = read_batches(spark, log_dir, LATEST_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        rows = (_latest(upto).withColumn("day", F.to_date("scored_at"))
+        rows = (_latest(upto).withColumn("day", utc_day("scored_at"))
                 .join(days, [*KEYS, "day"], "left_semi"))
         scored = metrics.classification_scores(rows, KEYS + ["day"])
         out = (days.join(scored, [*KEYS, "day"], "left")
