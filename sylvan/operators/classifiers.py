@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark.ml.classification import (LinearSVC, MultilayerPerceptronClassifier, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylvan.functions.schema import with_fields
 from sylvan.session import ship_package
+from sylvan.sources.workspace import new_run_dir
 
 # Largest random projection matrix (input width x output width doubles) shipped to executors.
 MAX_PROJECTION_BYTES = 512 << 20
@@ -72,6 +73,83 @@ def fit_forest(train: DataFrame, trees: int = 500, depth: int = 8, features: str
     return rf.fit(_ml_fit(train))
 
 
+class VotingForest:
+    """A fitted forest's nodes as arrays, one row for each tree.
+
+    Spark adds up the class shares of the leaves; here each tree has one vote.  Every node knows the class
+    it would predict, so one fit also answers for fewer trees and for less depth.
+    """
+
+    def __init__(self, nodes: pd.DataFrame):
+        size = (int(nodes["tree"].max()) + 1, int(nodes["node"].max()) + 1)
+        at = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+
+        def table(column: str, kind: type) -> np.ndarray:
+            out = np.zeros(size, kind)
+            out[at] = nodes[column].to_numpy()
+            return out
+
+        self.feature, self.threshold = table("feature", int), table("threshold", float)
+        self.children = np.stack([table("left", int), table("right", int)])
+        self.predicted = table("predicted", int)
+
+    def predict(self, x: np.ndarray, settings: list[tuple[int, int]]) -> list[np.ndarray]:
+        """The majority class of each row for every ``(trees, depth)``; of equal votes the smallest class."""
+        trees, place, out = np.arange(len(self.feature)), np.zeros((len(x), len(self.feature)), int), {}
+        classes = int(self.predicted.max()) + 1
+        for depth in range(max(d for _, d in settings) + 1):
+            for setting in (s for s in settings if s[1] == depth):
+                said = self.predicted[trees, place][:, :setting[0]]
+                out[setting] = np.stack([(said == c).sum(1) for c in range(classes)], axis=1).argmax(1)
+            feature = self.feature[trees, place]
+            right = np.take_along_axis(x, np.maximum(feature, 0), axis=1) > self.threshold[trees, place]
+            place = np.where(feature < 0, place, self.children[right.astype(int), trees, place])
+        return [out[s] for s in settings]
+
+
+def voting_forest(model) -> VotingForest:
+    """Read the nodes of a fitted Spark forest, by way of its saved form."""
+    spark = SparkSession.active()
+    path = f"{new_run_dir(spark, 'forest')}/model"
+    model.save(path)
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    return VotingForest(spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("node"), node["prediction"].cast("int").alias("predicted"),
+        node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+        F.when(node["leftChild"] < 0, -1).otherwise(split["featureIndex"]).alias("feature"),
+        F.coalesce(F.get(split["leftCategoriesOrThreshold"], F.lit(0)), F.lit(0.0)).alias("threshold")).toPandas())
+
+
+def predict_votes(forests: dict, settings: list[tuple[int, int]], rows: DataFrame, route_col: str | None = None) -> DataFrame:
+    """``(key, setting, id, predicted)`` for every row, forest and ``(trees, depth)`` setting.
+
+    ``forests`` maps ``(key, route)`` to a forest, which scores the rows whose ``route_col`` has that value.
+    ``setting`` is the place in ``settings``.
+    """
+    ship_package(rows.sparkSession)
+    bc = rows.sparkSession.sparkContext.broadcast(forests)
+
+    def score(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), 1000):
+                part = pdf.iloc[start:start + 1000]
+                for (key, route), forest in bc.value.items():
+                    own = part if route_col is None else part[part[route_col] == route]
+                    if len(own):
+                        found = forest.predict(np.stack(own["features"].to_list()).astype(float), settings)
+                        for i, predicted in enumerate(found):
+                            yield pd.DataFrame({"key": key, "setting": i, "id": own["id"], "predicted": predicted})
+
+    return rows.select("id", "features", *([route_col] if route_col else [])).mapInPandas(
+        score, "key int, setting int, id long, predicted int")
+
+
+def predict_forest(model, rows: DataFrame) -> DataFrame:
+    """``(id, predicted)`` by the majority vote of a fitted Spark forest's trees."""
+    forest = voting_forest(model)
+    return predict_votes({(0, None): forest}, [(len(forest.feature), model.getMaxDepth())], rows).select("id", "predicted")
+
+
 def fit_perceptron(train: DataFrame, hidden: tuple[int, ...] = (64, 32), classes: int = 3,
                    seed: int = 42, max_iter: int = 100):
     """Spark's multilayer perceptron: sigmoid hidden layers, softmax output, L-BFGS."""
@@ -144,14 +222,3 @@ class RbfSvmModel:
     def transform_rows(self, rows: DataFrame) -> DataFrame:
         z = rbf_features(rows, self.gamma, self.dim, self.seed).select("id", F.col("z").alias("features"))
         return predict(self.linear, z)
-
-
-def predict_any(model, rows: DataFrame) -> DataFrame:
-    if isinstance(model, RbfSvmModel):
-        return model.transform_rows(rows)
-    return predict(model, rows)
-
-
-def empty_predictions(spark) -> DataFrame:
-    return spark.createDataFrame(pd.DataFrame({"id": pd.Series([], dtype="int64"),
-                                               "predicted": pd.Series([], dtype="int32")}))

@@ -106,17 +106,6 @@ def update_effects(updates: DataFrame) -> DataFrame:
     return updates.groupBy("listing_id").agg(*aggs)
 
 
-def merge_effects(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two effect tables (e.g. stored state and a new batch)."""
-    cols = ["deleted", "last_changed_at"] + [f"_{c}" for c in UPDATABLE]
-    j = a.alias("a").join(b.alias("b"), "listing_id", "full_outer")
-    out = [F.col("listing_id"),
-           (F.coalesce(F.col("a.deleted"), F.lit(False)) | F.coalesce(F.col("b.deleted"), F.lit(False))).alias("deleted")]
-    for c in cols[1:]:
-        out.append(F.greatest(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c))
-    return j.select(*out)
-
-
 def apply_effects(current: DataFrame, effects: DataFrame) -> DataFrame:
     """Apply per-listing effects to the current listings.
 

@@ -122,6 +122,8 @@ def solve_elastic_net(m: Moments, reg: float = 0.3, alpha: float = 0.8,
                     w[j] = new
                 if delta <= tol * max(1.0, np.max(np.abs(w))):
                     break
+            else:
+                raise ArithmeticError(f"the elastic net did not converge in {max_sweeps} sweeps")
             b[active] = w / s
     intercept = float(m.mean[p] - b @ m.mean[:p])
     return LinearModel(intercept, [float(v) for v in b], m.n)

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.functions.dates import utc_day
 from sylvan.operators import encoding, listings as lst, regression, splits
 from sylvan.sources.tables import read_table
 from sylvan.sources.workspace import new_run_dir
@@ -176,6 +177,30 @@ def price_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("fold", "n_fit", F.coalesce(F.col("n"), F.lit(0)).alias("n_held"), "mae", "rmse", "mse"))
 
 
+def price_backtest(spark: SparkSession, base_dir: str, min_train: int = 100) -> DataFrame:
+    """Errors on each month's listings of a model fitted on all listings loaded before that month.
+
+    One grouped aggregate gives every month's moments; a month's model is solved from the merged moments of
+    the months before it.  Months with fewer than ``min_train`` earlier rows are left out.
+    """
+    rows = model_rows(_listings(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    month = F.trunc(utc_day("loaded_at"), "month")
+    coded = coded_rows(rows, fit_codes(rows)).withColumn("month", month)
+    moments = regression.compute_moments(coded, FEATURES, TARGET, "month")
+    models = []
+    for at in sorted(moments):
+        before = regression.combine([m for earlier, m in moments.items() if earlier < at])
+        if before.n >= min_train:
+            model = regression.solve_elastic_net(before, REG_PARAM, ELASTIC_NET_PARAM)
+            models.append((at, before.n, model.intercept, [float(c) for c in model.coefficients]))
+    # One row for each month, so it can go to every task.
+    fitted = F.broadcast(spark.createDataFrame(models, "month date, n_train bigint, intercept double, weights array<double>"))
+    product = sum((F.col(c).cast("double") * F.get("weights", F.lit(i)) for i, c in enumerate(FEATURES)), F.col("intercept"))
+    scored = coded.join(fitted, "month").withColumn("prediction", product)
+    return (scored.groupBy("month", "n_train").agg(*regression.error_aggregates(TARGET, "prediction"))
+            .select("month", "n_train", F.col("n").alias("n_test"), "mae", "rmse", "mse"))
+
+
 @dataclass
 class PriceModelReport:
     null_counts: DataFrame

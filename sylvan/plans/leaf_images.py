@@ -7,7 +7,6 @@ shuffle also places each image's rows in one partition for all per-image work.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -221,13 +220,6 @@ def feature_shape_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.when(F.coalesce(shape["rows"], F.lit(0)) > 0, shape["width"]).alias("width")))
 
 
-def persisted_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows with split, kept in memory and on disk for repeated model fits."""
-    feats = image_features(_images(spark, base_dir))
-    s = image_split(spark, base_dir).select("image_id", "h", "split")
-    return feats.join(s, "image_id").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 _CATALOG_CTE = """
 WITH imgs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY image_id) AS rn FROM leaf_images)
               WHERE rn = 1),

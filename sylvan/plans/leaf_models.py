@@ -10,14 +10,17 @@ fit on all train images scored on the test images.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.operators import classifiers as clf
-from sylvan.operators import metrics, networks as nn, tuning
+from sylvan.operators import encoding, metrics, networks as nn, splits, tuning
 from sylvan.plans import leaf_images as li
 from sylvan.plans import vectors as vec
+from sylvan.sources import images as src
 from sylvan.sources.tables import read_table
 from sylvan.sources.workspace import new_run_dir
 
@@ -30,18 +33,21 @@ DENSE_UNITS, CONV_UNITS = (64, 32), (32, 32)
 NET_EPOCHS, NET_BATCH = 3, 100
 
 
-def leaf_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(id, label, features, h, split, label_name)`` for every valid image, persisted."""
-    feats = li.image_features(li._images(spark, base_dir))
-    codes = li.label_codes(spark, base_dir).select(F.col("label").alias("label_name"), "code")
-    split = li.image_split(spark, base_dir).select("image_id", "h", "split")
+def leaf_vectors(spark: SparkSession, base_dir: str, table: str = "leaf_images") -> DataFrame:
+    """``(id, label, features, h, split, label_name)`` for every valid, labelled image of a collection.
+
+    Images without a label take part in the split only.  The rows are written and read back, as many fits read them.
+    """
+    images = src.distinct_images(read_table(spark, base_dir, table).select("image_id", "image"))
+    feats = li.image_features(images)
+    labels = src.labelled_valid_images(images).select("image_id", "label")
+    codes = encoding.fit_sorted_codes(labels, "label").select(F.col("label").alias("label_name"), "code")
+    split = splits.exact_split(labels, "image_id").select("image_id", "h", "split")
     v = (feats.join(split, "image_id").join(codes, feats["label"] == codes["label_name"])
          .select(F.col("image_id").alias("id"), F.col("code").alias("label"), "features", "h", "split", "label_name"))
-    return v.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _scored(pred: DataFrame, truth: DataFrame, keys: list[str]) -> DataFrame:
-    return metrics.classification_scores(pred.join(truth, "id"), keys)
+    out = new_run_dir(spark, "leaf_vectors")
+    v.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def compare_families(v: DataFrame) -> dict:
@@ -78,7 +84,7 @@ def compare_families(v: DataFrame) -> dict:
             rows = folded if f is None else folded.filter(F.col("fold") != f)
             model = clf.fit_forest(rows, FOREST_TREES, FOREST_DEPTH, FOREST_FEATURES, vec.SEED)
             target = test if f is None else folded.filter(F.col("fold") == f)
-            p = clf.predict(model, target)
+            p = clf.predict_forest(model, target)
             return p.persist() if f is None else p.withColumn("fold", F.lit(f)).persist()
         return run
 
@@ -111,6 +117,51 @@ def _network_family(fold_rows: DataFrame, test: DataFrame, jobs: list, folds: li
     return cv.select("id", "fold", "predicted"), final.select("id", "predicted")
 
 
+def test_predictions(v: DataFrame) -> DataFrame:
+    """``family, id, predicted`` for the test rows of ``v``, each family fitted once on all train rows."""
+    spark, train, test = v.sparkSession, vec.train_rows(v), vec.test_rows(v)
+    classes, width, n = vec.n_classes(v), vec.width_of(v), train.count()
+
+    def mapped(rows: DataFrame) -> DataFrame:
+        return clf.rbf_features(rows, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
+
+    def network(kind: str, units: tuple[int, int]) -> nn.NetSpec:
+        return nn.NetSpec(kind, *units, classes, width, NET_EPOCHS, NET_BATCH, vec.SEED, vec.NET_LR)
+
+    svm = nn.NetSpec("svm", 0, 0, classes, vec.RBF_DIM, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR, 1.0 / (SVM_C * max(n, 1)))
+    specs = [network("dense", DENSE_UNITS), network("conv1d", CONV_UNITS)]
+    nets = nn.fit_many(train, [nn.TrainJob(s) for s in specs])
+    machine = nn.fit_many(mapped(train), [nn.TrainJob(svm)])[0]
+    forest = clf.fit_forest(train, FOREST_TREES, FOREST_DEPTH, FOREST_FEATURES, vec.SEED)
+    found = {"svm": nn.predict_many(mapped(test), {(0, None): (svm, machine.params)}),
+             "knn": vec.knn_classify(v, KNN_K),
+             "forest": clf.predict_forest(forest, test),
+             "dense": nn.predict_many(test, {(0, None): (specs[0], nets[0].params)}),
+             "conv1d": nn.predict_many(test, {(0, None): (specs[1], nets[1].params)})}
+    parts = [p.select(F.lit(family).alias("family"), "id", "predicted") for family, p in found.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def leaf_test_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual and predicted label of every held-out photograph, by collection and classifier family."""
+    parts = []
+    for table in ("leaf_images", "leaf_scans"):
+        v = leaf_vectors(spark, base_dir, table)
+        names = v.select("label", F.col("label_name").alias("name")).distinct()
+        rows = test_predictions(v).join(v.select("id", F.col("label_name").alias("actual")), "id")
+        parts.append(rows.join(F.broadcast(names), F.col("predicted") == names["label"])
+                     .select(F.lit(table).alias("collection"), "family", F.col("id").alias("image_id"), "actual", F.col("name").alias("predicted")))
+    return parts[0].unionByName(parts[1])
+
+
+def leaf_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of :func:`leaf_test_predictions` by actual and predicted label, zero cells included."""
+    out = new_run_dir(spark, "leaf_confusion_matrix")
+    leaf_test_predictions(spark, base_dir).write.parquet(out)
+    keys = ["collection", "family"]
+    return metrics.confusion_matrix(metrics.pair_counts(spark.read.parquet(out), keys), keys)
+
+
 def comparison_table(spark: SparkSession, comparison: dict) -> DataFrame:
     """One row per family: train and test sizes, mean fold scores and test scores."""
     cv = test = None
@@ -135,7 +186,7 @@ def comparison_table(spark: SparkSession, comparison: dict) -> DataFrame:
 def grid_summaries(v: DataFrame, grid: DataFrame) -> DataFrame:
     """Tuning summary of all five families, with a ``family`` column."""
     parts = [("knn", vec.knn_grid(v, grid).summary), ("svm", vec._svm_grid(v, grid).summary),
-             ("forest", vec.ml_grid(v, grid, "forest", vec._forest_fitter).summary),
+             ("forest", vec.forest_grid(v, grid).summary),
              ("dense", vec.network_grid(v, grid, "dense").summary),
              ("conv1d", vec.network_grid(v, grid, "conv1d").summary)]
     out = None

@@ -68,8 +68,9 @@ def rbf_feature_map(v: DataFrame, gamma: float = RBF_GAMMA, dim: int = RBF_DIM)
 
 
 def forest_classify(v: DataFrame, trees: int = 500, depth: int = 8, features: str = "sqrt") -> DataFrame:
+    """Random forest fitted on train rows; the majority vote of its trees for test rows."""
     model = clf.fit_forest(train_rows(v), trees, depth, features, SEED)
-    return _with_actual(clf.predict(model, test_rows(v)), test_rows(v)).select("id", "actual", "predicted")
+    return _with_actual(clf.predict_forest(model, test_rows(v)), test_rows(v)).select("id", "actual", "predicted")
 
 
 def dense_network_classify(v: DataFrame, hidden=(64, 32)) -> DataFrame:
@@ -324,55 +325,40 @@ def _held_out(rows: DataFrame, jobs: list, keys: list) -> DataFrame:
     return pred.join(F.broadcast(key_tbl), "job").select("candidate_id", "id", "predicted")
 
 
-def _svm_fitter(c: dict):
-    vals = c["values"]
-    C = float(vals["C"])
-    if vals["kernel"] == "linear":
-        return lambda rows: clf.fit_linear_svm(rows, C)
-    return lambda rows: clf.fit_rbf_svm(rows, C, float(vals["gamma"]), RBF_DIM, SEED)
+def forest_grid(v: DataFrame, grid: DataFrame, workers: int = 8) -> GridResult:
+    """Cross-validate all forest candidates with one fit for each feature rule and fold.
 
+    That fit has the grid's most trees and greatest depth.  A candidate with fewer trees asks the first of them,
+    one with less depth stops there.  The best candidate is fitted again on all train rows.
+    """
+    spark = v.sparkSession
+    cands = tuning.candidates(grid, "forest")
+    folded = folded_train(v, stratified=True).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = sorted(r["fold"] for r in folded.select("fold").distinct().collect())
 
-def _forest_fitter(c: dict):
-    vals = c["values"]
-    return lambda rows: clf.fit_forest(rows, int(vals["n_estimators"]), int(vals["max_depth"]),
-                                       str(vals["max_features"]), SEED)
+    def setting(c: dict) -> tuple[int, int]:
+        return int(c["values"]["n_estimators"]), int(c["values"]["max_depth"])
 
+    def rule(c: dict) -> str:
+        return "sqrt" if c["values"]["max_features"] == "auto" else str(c["values"]["max_features"])
 
-def ml_grid(v: DataFrame, grid: DataFrame, family: str, fitter, stratified: bool = True,
-            workers: int = 8) -> GridResult:
-    """Cross-validate every distinct candidate with one fit per fold, fits run concurrently."""
-    spark = v.sparkSession
-    cands = tuning.candidates(grid, family)
-    folded = folded_train(v, stratified).persist(StorageLevel.MEMORY_AND_DISK)
-    folded.count()
-    distinct = [c for c in cands if c["equivalent_to"] == c["candidate_id"]]
+    settings, rules = sorted({setting(c) for c in cands}), sorted({rule(c) for c in cands})
+    most, deepest = (max(x) for x in zip(*settings))
+
+    def fit(r: str, f: int):
+        return lambda: clf.voting_forest(clf.fit_forest(folded.where(F.col("fold") != f), most, deepest, r, SEED))
 
-    def task(c, f):
-        def run():
-            fit_rows = folded.filter(F.col("fold") != f)
-            held = folded.filter(F.col("fold") == f)
-            if held.limit(1).count() == 0 or fit_rows.limit(1).count() == 0:
-                return None
-            model = fitter(c)(fit_rows)
-            pred = clf.predict_any(model, held)
-            return (held.select("id", "fold", F.col("label").alias("actual")).join(pred, "id")
-                    .withColumn("candidate_id", F.lit(c["candidate_id"]))
-                    .select("candidate_id", "fold", "id", "actual", "predicted")
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-        return run
-
-    tasks = [task(c, f) for c in distinct for f in range(FOLDS)]
-    parts = [p for p in tuning.run_parallel(tasks, workers) if p is not None]
-    for p in parts:
-        p.count()
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    tasks = [(i, f) for i in range(len(rules)) for f in folds]
+    forests = dict(zip(tasks, tuning.run_parallel([fit(rules[i], f) for i, f in tasks], workers)))
+    places = spark.createDataFrame([(c["candidate_id"], rules.index(rule(c)), settings.index(setting(c))) for c in cands],
+                                   "candidate_id int, key int, setting int")
+    preds = (clf.predict_votes(forests, settings, folded, "fold").join(folded.select("id", "fold", F.col("label").alias("actual")), "id")
+             .join(F.broadcast(places), ["key", "setting"]))
     scores = metrics.classification_scores(preds, ["candidate_id", "fold"])
-    summary = tuning.summarise(_spread(cands, scores), _cands_df(spark, cands)).persist()
-    summary.count()
+    summary = tuning.summarise(scores, _cands_df(spark, cands)).persist()
     best = _best(summary, cands)
-    model = fitter(best)(train_rows(v))
+    model = clf.fit_forest(train_rows(v), *setting(best), rule(best), SEED)
+    folded.unpersist()
     return GridResult(summary, best, model)
 
 
@@ -381,7 +367,7 @@ def svm_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def forest_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return ml_grid(v, grid, "forest", _forest_fitter).summary
+    return forest_grid(v, grid).summary
 
 
 # ------------------------------------------------------------ network grids

@@ -122,3 +122,15 @@ def test_csv_edge_lines(spark):
     inferred = {r.column_name: r.inferred_type for r in car_csv.infer_line_schema(lines).collect()}
     assert inferred["year"] == "double" and inferred["fuel"] == "string" and inferred["km_driven"] == "int"
     assert inferred["selling_price"] == "double" or inferred["selling_price"] == "bigint"
+
+
+def test_backtest_fits_each_month_on_the_months_before(spark, sf001):
+    p = car_prices.build_pipeline(car_prices._listings(spark, sf001))
+    months = {r.month: r for r in car_prices.price_backtest(spark, sf001).collect()}
+    rows = [(r.loaded_at.date().replace(day=1), list(r.features), r.selling_price) for r in p.rows.collect()]
+    at = sorted(months)[len(months) // 2]
+    train = spark.createDataFrame([(*x, float(y)) for m, x, y in rows if m < at], [*car_prices.FEATURES, "selling_price"])
+    model = regression.fit_elastic_net(train, car_prices.FEATURES, "selling_price", car_prices.REG_PARAM, car_prices.ELASTIC_NET_PARAM)
+    errors = [abs(y - model.intercept - sum(a * b for a, b in zip(model.coefficients, x))) for m, x, y in rows if m == at]
+    assert (months[at].n_train, months[at].n_test) == (train.count(), len(errors))
+    assert months[at].mae == pytest.approx(sum(errors) / len(errors), rel=1e-6)
