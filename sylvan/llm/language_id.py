@@ -157,11 +157,12 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, *keep: Column
     return named.mapInArrow(run, schema)
 
 
-def keep_recognised(docs: DataFrame, trees: ContextTrees | None, max_bits_per_byte: float = 8.0) -> DataFrame:
+def keep_recognised(docs: DataFrame, trees: ContextTrees | None, max_bits_per_byte: float = 10.0) -> DataFrame:
     """The rows of ``docs(text)`` in a language that ``trees`` know, with all their columns.
 
     Left out are texts without a letter, and those that even the best language codes in ``max_bits_per_byte``
-    or more: at 8, no shorter than the bytes themselves.  If no language was learned, nothing is recognised.
+    or more.  A text coded in 8 is no shorter than its own bytes; the default leaves room for a short sentence
+    with a key or an address in it.  If no language was learned, nothing is recognised.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -39,6 +39,9 @@ def test_texts_without_a_language(docs):
     assert (rows[None][0], rows[7][0]) == ("en", "fr")
     kept = keep_recognised(table, trees)
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {1, 2, None, 7}
+    # Made up for the test: random letters in no language.
+    junk = "".join(random.Random(8).choices("QXZJKVWYBGPqxzjkvwybgp0123456789+/", k=4000))
+    assert [r.doc_id for r in keep_recognised(docs((8, junk), (9, "the dog")), trees).collect()] == [9]
     assert learn_contexts(table.where("lang is null")) is None and judge("text", None)[0] == "und"
     assert keep_recognised(docs(), trees).count() == 0
 
