@@ -66,25 +66,18 @@ def image_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid images whose pixels are byte-for-byte identical to another's.
 
-    Candidates are grouped by size and a SHA-256 digest computed where the
-    bytes are read; only members of candidate groups have their bytes compared
-    exactly, so the bulk of the pixel data never crosses a shuffle.
+    Images are told apart by size and a SHA-256 digest computed where the bytes are read, so no pixel data crosses
+    a shuffle.  A group is a minimum and a count, added up before the shuffle: a common blank image fills no task.
     """
     imgs = read_table(spark, base_dir, "leaf_images").select("image_id", "image")
-    valid = imgs.filter(src.is_valid(F.col("image")))
-    keyed = valid.select("image_id", F.col("image.height").alias("h"), F.col("image.width").alias("w"),
-                         F.col("image.nChannels").alias("c"), F.sha2(F.col("image.data"), 256).alias("digest"),
-                         F.col("image.origin").alias("origin")).dropDuplicates(["image_id"])
     keys = ["h", "w", "c", "digest"]
-    cand = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).filter(F.col("_n") > 1)
-    members = cand.select("image_id", *keys)
-    data = (valid.select("image_id", F.col("image.data").alias("data")).dropDuplicates(["image_id"])
-            .join(members.select("image_id"), "image_id", "left_semi"))
-    exact = members.join(data, "image_id")
-    g = Window.partitionBy(*keys, "data")
-    grouped = (exact.withColumn("group_id", F.min("image_id").over(g))
-               .withColumn("copies", F.count(F.lit(1)).over(g))
-               .filter(F.col("copies") > 1).select("image_id", "group_id", "copies"))
+    keyed = (imgs.filter(src.is_valid(F.col("image")))
+             .select("image_id", F.col("image.height").alias("h"), F.col("image.width").alias("w"),
+                     F.col("image.nChannels").alias("c"), F.sha2(F.col("image.data"), 256).alias("digest"))
+             .dropDuplicates(["image_id"]))
+    groups = (keyed.groupBy(*keys).agg(F.min("image_id").alias("group_id"), F.count(F.lit(1)).alias("copies"))
+              .filter(F.col("copies") > 1))
+    grouped = keyed.join(groups, keys).select("image_id", "group_id", "copies")
     labels = valid_catalog(spark, base_dir).select("image_id", "label")
     return grouped.join(labels, "image_id").select("image_id", "group_id", "copies", "label")
 

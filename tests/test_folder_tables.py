@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sylvan.plans import car_csv, streams
+from sylvan.plans import car_csv, leaf_images, streams
 from sylvan.plans.diagnoses import daily_scores
 from sylvan.sources.tables import read_table
 from sylvan.sources.workspace import new_run_dir
@@ -54,3 +54,13 @@ def test_days_are_utc(spark):
         assert str(daily_scores(rows).first().day) == "1970-01-11"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_half_of_all_images_alike(spark):
+    folder = new_run_dir(spark, "test")
+    image = "struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+    rows = [(i, (f"file:/Training/Healthy/{i}.jpg", 2, 2, 3, 16, bytes(12) if i % 2 else i.to_bytes(12, "big"))) for i in range(1, 201)]
+    spark.createDataFrame(rows, f"image_id long, image {image}").write.parquet(f"{folder}/leaf_images.parquet")
+    found = leaf_images.duplicate_images(spark, folder).collect()
+    assert sorted(r.image_id for r in found) == list(range(1, 201, 2))
+    assert {(r.group_id, r.copies, r.label) for r in found} == {(1, 100, "Healthy")}
