@@ -10,6 +10,7 @@ fit on all train images scored on the test images.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -50,8 +51,37 @@ def leaf_vectors(spark: SparkSession, base_dir: str, table: str = "leaf_images")
     return spark.read.parquet(out)
 
 
-def compare_families(v: DataFrame) -> dict:
-    """Held-out predictions and fold scores of every family at its final settings."""
+def _mapped(rows: DataFrame) -> DataFrame:
+    """Rows with the random Fourier features that the SVM works on."""
+    return clf.rbf_features(rows, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
+
+
+def _svm_spec(classes: int, n: int) -> nn.NetSpec:
+    """The final SVM settings for a fit on ``n`` rows."""
+    return nn.NetSpec("svm", 0, 0, classes, vec.RBF_DIM, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR, 1.0 / (SVM_C * max(n, 1)))
+
+
+def photo_classifier(v: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit the SVM on all rows of ``v``, train and test alike.
+
+    Returns a function from rows ``(id, features)`` to ``(id, predicted)``, where ``predicted`` is a label's name.
+    """
+    names = v.select("label", "label_name").distinct()
+    spec = _svm_spec(vec.n_classes(v), v.count())
+    params = nn.fit_many(_mapped(v), [nn.TrainJob(spec)])[0].params
+
+    def classify(rows: DataFrame) -> DataFrame:
+        found = nn.predict_many(_mapped(rows), {(0, None): (spec, params)})
+        return found.join(F.broadcast(names), F.col("predicted") == F.col("label")).select("id", F.col("label_name").alias("predicted"))
+
+    return classify
+
+
+def compare_families(v: DataFrame, forest_folds: DataFrame | None = None) -> dict:
+    """Held-out predictions and fold scores of every family at its final settings.
+
+    ``forest_folds`` (id, fold, predicted) saves the forest's fold fits where a grid search has made them already.
+    """
     spark = v.sparkSession
     folded = vec.folded_train(v, stratified=True).persist(StorageLevel.MEMORY_AND_DISK)
     test = vec.test_rows(v)
@@ -63,14 +93,10 @@ def compare_families(v: DataFrame) -> dict:
     out = {}
 
     # svm: soft-margin SVM on random Fourier features, all fold fits and the final fit together
-    z_fold = clf.rbf_features(folded, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
-    z_test = clf.rbf_features(test, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
-    width_z = vec.RBF_DIM
+    z_fold, z_test = _mapped(folded), _mapped(test)
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").count().withColumnRenamed("count", "n").collect()}
-    jobs = [nn.TrainJob(nn.NetSpec("svm", 0, 0, classes, width_z, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR,
-                                   1.0 / (SVM_C * max(n_train - sizes[f], 1))), holdout=f) for f in folds]
-    jobs.append(nn.TrainJob(nn.NetSpec("svm", 0, 0, classes, width_z, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED,
-                                       vec.NET_LR, 1.0 / (SVM_C * max(n_train, 1)))))
+    jobs = [nn.TrainJob(_svm_spec(classes, n_train - sizes[f]), holdout=f) for f in folds]
+    jobs.append(nn.TrainJob(_svm_spec(classes, n_train)))
     out["svm"] = _network_family(z_fold, z_test, jobs, folds)
 
     # knn: exact neighbours, fold rows excluded from their own fold's candidates
@@ -88,11 +114,10 @@ def compare_families(v: DataFrame) -> dict:
             return p.persist() if f is None else p.withColumn("fold", F.lit(f)).persist()
         return run
 
-    preds = tuning.run_parallel([forest_task(f) for f in folds] + [forest_task(None)])
-    cv_forest = preds[0]
-    for p in preds[1:-1]:
-        cv_forest = cv_forest.unionByName(p)
-    out["forest"] = (cv_forest, preds[-1])
+    preds = tuning.run_parallel([forest_task(f) for f in (folds if forest_folds is None else [])] + [forest_task(None)])
+    if forest_folds is None:
+        forest_folds = reduce(DataFrame.unionByName, preds[:-1])
+    out["forest"] = (forest_folds, preds[-1])
 
     # networks: ReLU dense and Conv1D, all fold fits and the final fit in one trainer run each
     width = vec.width_of(v)
@@ -122,18 +147,15 @@ def test_predictions(v: DataFrame) -> DataFrame:
     spark, train, test = v.sparkSession, vec.train_rows(v), vec.test_rows(v)
     classes, width, n = vec.n_classes(v), vec.width_of(v), train.count()
 
-    def mapped(rows: DataFrame) -> DataFrame:
-        return clf.rbf_features(rows, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
-
     def network(kind: str, units: tuple[int, int]) -> nn.NetSpec:
         return nn.NetSpec(kind, *units, classes, width, NET_EPOCHS, NET_BATCH, vec.SEED, vec.NET_LR)
 
-    svm = nn.NetSpec("svm", 0, 0, classes, vec.RBF_DIM, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR, 1.0 / (SVM_C * max(n, 1)))
+    svm = _svm_spec(classes, n)
     specs = [network("dense", DENSE_UNITS), network("conv1d", CONV_UNITS)]
     nets = nn.fit_many(train, [nn.TrainJob(s) for s in specs])
-    machine = nn.fit_many(mapped(train), [nn.TrainJob(svm)])[0]
+    machine = nn.fit_many(_mapped(train), [nn.TrainJob(svm)])[0]
     forest = clf.fit_forest(train, FOREST_TREES, FOREST_DEPTH, FOREST_FEATURES, vec.SEED)
-    found = {"svm": nn.predict_many(mapped(test), {(0, None): (svm, machine.params)}),
+    found = {"svm": nn.predict_many(_mapped(test), {(0, None): (svm, machine.params)}),
              "knn": vec.knn_classify(v, KNN_K),
              "forest": clf.predict_forest(forest, test),
              "dense": nn.predict_many(test, {(0, None): (specs[0], nets[0].params)}),
@@ -183,24 +205,29 @@ def comparison_table(spark: SparkSession, comparison: dict) -> DataFrame:
                     "cv_accuracy", "cv_macro_f1", "cv_kappa", "test_accuracy", "test_macro_f1", "test_kappa"))
 
 
-def grid_summaries(v: DataFrame, grid: DataFrame) -> DataFrame:
-    """Tuning summary of all five families, with a ``family`` column."""
-    parts = [("knn", vec.knn_grid(v, grid).summary), ("svm", vec._svm_grid(v, grid).summary),
-             ("forest", vec.forest_grid(v, grid).summary),
-             ("dense", vec.network_grid(v, grid, "dense").summary),
-             ("conv1d", vec.network_grid(v, grid, "conv1d").summary)]
-    out = None
-    for fam, s in parts:
-        s = s.select(F.lit(fam).alias("family"), "*")
-        out = s if out is None else out.unionByName(s)
-    return out
+def tune_families(v: DataFrame, grid: DataFrame) -> dict[str, vec.GridResult]:
+    """Grid searches of all five families."""
+    return {"knn": vec.knn_grid(v, grid), "svm": vec.svm_grid(v, grid), "forest": vec.forest_grid(v, grid),
+            "dense": vec.network_grid(v, grid, "dense"), "conv1d": vec.network_grid(v, grid, "conv1d")}
+
+
+def tuning_summary(tuned: dict[str, vec.GridResult]) -> DataFrame:
+    """The summaries of all families in one table, with a ``family`` column."""
+    return reduce(DataFrame.unionByName, [r.summary.select(F.lit(family).alias("family"), "*") for family, r in tuned.items()])
+
+
+def _tuned_forest_folds(tuned: vec.GridResult, cands: list[dict]) -> DataFrame | None:
+    """The grid's fold predictions at the forest's final settings; None if they are not in the grid."""
+    final = [c["candidate_id"] for c in cands if c["values"] == {
+        "n_estimators": FOREST_TREES, "max_depth": FOREST_DEPTH, "max_features": FOREST_FEATURES}]
+    return tuned.fold_predictions.where(F.col("candidate_id") == final[0]).drop("candidate_id") if final else None
 
 
 def leaf_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole tuning sweep over leaf HOG features; writes and returns the summary."""
     v = leaf_vectors(spark, base_dir)
     out = new_run_dir(spark, "leaf_grid_search")
-    grid_summaries(v, read_table(spark, base_dir, "model_grid")).write.parquet(out)
+    tuning_summary(tune_families(v, read_table(spark, base_dir, "model_grid"))).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -213,8 +240,10 @@ def leaf_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     v = leaf_vectors(spark, base_dir)
     out = new_run_dir(spark, "leaf_model_comparison")
-    grid_summaries(v, read_table(spark, base_dir, "model_grid")).write.parquet(f"{out}/tuning_summary")
-    comparison = compare_families(v)
+    grid = read_table(spark, base_dir, "model_grid")
+    tuned = tune_families(v, grid)
+    tuning_summary(tuned).write.parquet(f"{out}/tuning_summary")
+    comparison = compare_families(v, _tuned_forest_folds(tuned["forest"], tuning.candidates(grid, "forest")))
     preds = None
     for fam in FAMILIES:
         p = comparison["results"][fam]["test_predictions"].select(F.lit(fam).alias("family"), "*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sylvan.operators import listings as lst
+from sylvan.plans import leaf_models
 from sylvan.sources.tables import read_table, stream_table
 from sylvan.sources.workspace import new_run_dir
 from sylvan.streaming import diagnoses as sd, images as si, listings as sl
@@ -25,7 +26,9 @@ def listing_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change feed applied as a stream to the current listings."""
     run = new_run_dir(spark, "listing_stream_upsert")
-    current = lst.current_listings(read_table(spark, base_dir, "car_listings"))
+    # Every batch joins the snapshot, so it is worked out once.
+    lst.current_listings(read_table(spark, base_dir, "car_listings")).write.parquet(f"{run}/snapshot")
+    current = spark.read.parquet(f"{run}/snapshot")
     q = sl.upsert_stream(stream_table(spark, base_dir, "listing_updates"), current, f"{run}/table",
                          f"{run}/checkpoint")
     q.awaitTermination()
@@ -48,6 +51,15 @@ def image_stream_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return si.read_table_dir(spark, f"{run}/table", "features")
 
 
+def leaf_upload_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Diagnose uploaded photographs with a classifier fitted on the labelled scans."""
+    run = new_run_dir(spark, "leaf_upload_diagnosis")
+    classify = leaf_models.photo_classifier(leaf_models.leaf_vectors(spark, base_dir, "leaf_scans"))
+    q = si.diagnosis_stream(stream_table(spark, base_dir, "leaf_images"), classify, f"{run}/table", f"{run}/checkpoint")
+    q.awaitTermination()
+    return si.read_table_dir(spark, f"{run}/table", "diagnoses")
+
+
 def diagnosis_stream_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily scores per model version, kept up to date as diagnoses stream in."""
     run = new_run_dir(spark, "diagnosis_stream_metrics")

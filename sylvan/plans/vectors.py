@@ -11,6 +11,7 @@ wrappers do).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import classifiers as clf
 from sylvan.operators import metrics, networks as nn, neighbors, splits, tuning
+from sylvan.sources.workspace import new_run_dir
 
 FOLDS = 10
 SVM_C = 10.0
@@ -210,9 +212,12 @@ def _spread(cands: list[dict], scores: DataFrame) -> DataFrame:
 
 @dataclass
 class GridResult:
+    """Scores of a grid's candidates, the best of them, and a function that fits it on all train rows."""
+
     summary: DataFrame
     best: dict
-    best_model: object
+    refit: Callable[[], object]
+    fold_predictions: DataFrame | None = None
 
 
 def _best(summary: DataFrame, cands: list[dict]) -> dict:
@@ -232,7 +237,7 @@ def knn_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     scores = ck.join(by_k, "k").drop("k")
     summary = tuning.summarise(scores, _cands_df(spark, cands)).persist()
     best = _best(summary, cands)
-    return GridResult(summary, best, int(best["values"]["n_neighbors"]))
+    return GridResult(summary, best, lambda: int(best["values"]["n_neighbors"]))
 
 
 def knn_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
@@ -242,7 +247,7 @@ def knn_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
 def knn_best_candidate(v: DataFrame, grid: DataFrame) -> DataFrame:
     """Best k-NN candidate by mean CV accuracy, refitted on all train rows and scored on test."""
     res = knn_grid(v, grid)
-    k = res.best_model
+    k = res.refit()
     pred = knn_classify(v, k)
     s = metrics.classification_scores(pred).collect()
     spark = v.sparkSession
@@ -261,7 +266,7 @@ SVM_EPOCHS = 60
 SVM_BATCH = 32
 
 
-def _svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
+def svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     """Cross-validate all SVM candidates at once.
 
     Linear candidates use the raw features and RBF candidates random Fourier
@@ -309,12 +314,15 @@ def _svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     summary = tuning.summarise(_spread(cands, scores), _cands_df(spark, cands)).persist()
     summary.count()
     best = _best(summary, cands)
-    g = group_of(best)
-    rows = features_for(train_rows(v), g)
-    spec = nn.NetSpec("svm", 0, 0, classes, width_of(rows), SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
-                      1.0 / (float(best["values"]["C"]) * max(total, 1)))
-    final = nn.fit_many(rows, [nn.TrainJob(spec)])[0]
-    return GridResult(summary, best, (g, spec, final.params))
+
+    def refit():
+        g = group_of(best)
+        rows = features_for(train_rows(v), g)
+        spec = nn.NetSpec("svm", 0, 0, classes, width_of(rows), SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
+                          1.0 / (float(best["values"]["C"]) * max(total, 1)))
+        return g, spec, nn.fit_many(rows, [nn.TrainJob(spec)])[0].params
+
+    return GridResult(summary, best, refit)
 
 
 def _held_out(rows: DataFrame, jobs: list, keys: list) -> DataFrame:
@@ -329,7 +337,7 @@ def forest_grid(v: DataFrame, grid: DataFrame, workers: int = 8) -> GridResult:
     """Cross-validate all forest candidates with one fit for each feature rule and fold.
 
     That fit has the grid's most trees and greatest depth.  A candidate with fewer trees asks the first of them,
-    one with less depth stops there.  The best candidate is fitted again on all train rows.
+    one with less depth stops there.  ``fold_predictions`` holds what every candidate said of the held-out rows.
     """
     spark = v.sparkSession
     cands = tuning.candidates(grid, "forest")
@@ -352,18 +360,19 @@ def forest_grid(v: DataFrame, grid: DataFrame, workers: int = 8) -> GridResult:
     forests = dict(zip(tasks, tuning.run_parallel([fit(rules[i], f) for i, f in tasks], workers)))
     places = spark.createDataFrame([(c["candidate_id"], rules.index(rule(c)), settings.index(setting(c))) for c in cands],
                                    "candidate_id int, key int, setting int")
-    preds = (clf.predict_votes(forests, settings, folded, "fold").join(folded.select("id", "fold", F.col("label").alias("actual")), "id")
+    votes = f"{new_run_dir(spark, 'forest_grid')}/votes"
+    clf.predict_votes(forests, settings, folded, "fold").write.parquet(votes)
+    preds = (spark.read.parquet(votes).join(folded.select("id", "fold", F.col("label").alias("actual")), "id")
              .join(F.broadcast(places), ["key", "setting"]))
     scores = metrics.classification_scores(preds, ["candidate_id", "fold"])
     summary = tuning.summarise(scores, _cands_df(spark, cands)).persist()
     best = _best(summary, cands)
-    model = clf.fit_forest(train_rows(v), *setting(best), rule(best), SEED)
-    folded.unpersist()
-    return GridResult(summary, best, model)
+    return GridResult(summary, best, lambda: clf.fit_forest(train_rows(v), *setting(best), rule(best), SEED),
+                      preds.select("candidate_id", "id", "fold", "predicted"))
 
 
 def svm_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return _svm_grid(v, grid).summary
+    return svm_grid(v, grid).summary
 
 
 def forest_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
@@ -398,8 +407,7 @@ def network_grid(v: DataFrame, grid: DataFrame, family: str, lr: float = NET_LR)
     summary.count()
     best = _best(summary, cands)
     spec = spec_of(best)
-    final = nn.fit_many(train_rows(v), [nn.TrainJob(spec)])[0]
-    return GridResult(summary, best, (spec, final.params))
+    return GridResult(summary, best, lambda: (spec, nn.fit_many(train_rows(v), [nn.TrainJob(spec)])[0].params))
 
 
 def dense_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
