@@ -95,6 +95,25 @@ def test_image_stream_catalog_survives_restart(spark, sf0001):
     assert rows_of_spark(quarantined) == rows_of_spark(li.invalid_images(spark, sf0001))
 
 
+def test_upload_diagnosis_survives_restart(spark, sf0001):
+    images = read_table(spark, sf0001, "leaf_images")
+    root, src, rest = _staged(spark, images.unionByName(images.limit(3)), "uploaded_at", 2)
+    table, ck = os.path.join(root, "table"), os.path.join(root, "ck")
+
+    def classify(rows):
+        return rows.select("id", F.concat(F.lit("width "), F.size("features")).alias("predicted"))
+
+    def start():
+        return si.diagnosis_stream(stream_directory(spark, src, images.schema, 1), classify, table, ck)
+
+    _run_twice(start, rest)
+    valid = li.valid_catalog(spark, sf0001).select("image_id")
+    want = images.dropDuplicates(["image_id"]).join(valid, "image_id").select("image_id", "uploaded_at", F.lit("width 8100").alias("predicted"))
+    assert rows_of_spark(si.read_table_dir(spark, table, "diagnoses")) == rows_of_spark(want)
+    quarantined = si.read_table_dir(spark, table, "quarantine")
+    assert rows_of_spark(quarantined) == rows_of_spark(li.invalid_images(spark, sf0001))
+
+
 def test_diagnosis_stream_metrics_equal_batch(spark, sf0001):
     diag = read_table(spark, sf0001, "leaf_diagnoses")
     root, src, rest = _staged(spark, diag, "confirmed_at", 6)
