@@ -1,245 +1,265 @@
-"""Score texts with an n-gram language model, run as a weighted backoff automaton.
-
-Word counts cover every training text and stay in a table.  Words and word
-sequences that make up at least a given share of all tokens become states; how
-many there can be follows from that share, so every task can hold them.  A
-state has an arc for each continuation it knows and a failure arc to the next
-shorter history, with the backoff weight that keeps the probabilities summing
-to one.  One pass over a text carries the state from token to token.  Rarer
-words always fail down to the root, so their part of the score comes from a join
-with the table of counts.
+"""Score texts with a smoothed n-gram language model, run as a weighted backoff automaton.
+
+Every word sequence of the training texts counts, so the model grows with them and no
+task holds it whole.  Texts are cut into blocks.  Each block sends its distinct
+sequences, as sorted 64-bit hashes, to the shards of the hash range; a shard adds up
+the training counts and answers each block.  A block then builds the part of the
+automaton that its own texts can visit: sequences seen in training are states, each
+with arcs to its continuations and a failure arc to the next shorter history, whose
+weight makes the probabilities sum to one.  One pass over a text carries the state
+from token to token.
+
+A hash is sent once by each block, however common the sequence is, so no shard is hot.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm.rows import encoded_texts, stored
+from sylvan.llm.rows import SPACE, encoded_texts, stored
 from sylvan.llm.splits import held_out
 from sylvan.session import ship_package
 from sylvan.sources.workspace import new_run_dir
 
 END = b""  # no word is empty
 ADDED = 0.1
-DISCOUNT = 0.5
-WORD_BITS = 21
-COUNTED_AT_ONCE = 400_000
+BLOCK_BYTES = 1 << 23
+PART_BYTES = 1 << 21
+SHARD_TOKENS = 1 << 22
+ROOT = -1
+_SPACE = re.compile(SPACE.encode())
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text with A-Z in lower case, then one end token."""
-    return [*text.lower().split(), END]
+def parts(text: bytes, order: int) -> Iterator[tuple[int, bytes, bool]]:
+    """Cut a long text at white space: ``lead, part, last``.
+
+    A part opens with the ``lead`` words before it, which are only its history.
+    """
+    at, before = 0, []
+    while space := _SPACE.search(text, at + PART_BYTES):
+        part = text[at:space.start()]
+        yield len(before), b" ".join([*before, part]), False
+        before, at = [*before, *part.split()][1 - order:], space.start()
+    yield len(before), b" ".join([*before, text[at:]]), True
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token, n`` over all rows of ``docs(text)``."""
-    ship_package(docs.sparkSession)
+def cut_blocks(docs: DataFrame, order: int, folder: str) -> DataFrame:
+    """Write ``docs(doc_id, learned, text)`` as parts of texts, bucketed by ``block``, and read them back."""
+    spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        task = TaskContext.get().partitionId()
+        block, row, size = task << 32, task << 40, 0
         for batch in batches:
-            for text in encoded_texts(batch.column(0)):
-                counts.update(tokens(text))
-                if len(counts) > COUNTED_AT_ONCE:
-                    yield emit(counts)
-                    counts = Counter()
-        yield emit(counts)
+            found = []
+            for at, text in enumerate(encoded_texts(batch.column(2))):
+                row += 1
+                for lead, part, last in parts(text.lower(), order):
+                    if size >= BLOCK_BYTES:
+                        block, size = block + 1, 0
+                    size += len(part) + 1
+                    found.append((at, block, row, lead, last, part))
+            places, *columns = zip(*found, strict=True) if found else [()] * 6
+            places = pa.array(places, pa.int64())
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(places), batch.column(1).take(places), *map(pa.array, columns, kinds)],
+                                             ["doc_id", "learned", "block", "row", "lead", "last", "part"])
 
-    def emit(counts: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["token", "n"])
-
-    return docs.select("text").mapInArrow(run, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    table = f"text_blocks_{uuid.uuid4().hex}"
+    (docs.select("doc_id", "learned", "text")
+     .mapInArrow(run, f"doc_id {id_type}, learned boolean, block bigint, row bigint, lead int, last boolean, part binary")
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", f"{folder}/blocks").saveAsTable(table))
+    return spark.table(table)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The frequent tokens with their counts, and the totals over all training tokens."""
+@dataclass
+class Sequences:
+    """The distinct word sequences of a block, as sorted hashes, and where they stand.
 
-    words: list[bytes]
-    counts: np.ndarray
-    total: int
-    distinct: int
+    ``at[k]`` gives for each token the sequence of ``k + 1`` words that ends there, or ``ROOT`` if the text
+    has fewer.  ``own`` is false for words that are only history; ``ends`` is where each part ends.
+    """
 
-    def log_share(self, n: np.ndarray | float) -> np.ndarray | float:
-        """Smoothed log10 probability of a token seen ``n`` times."""
-        return np.log10((n + ADDED) / (self.total + ADDED * (self.distinct + 1)))
+    hashes: np.ndarray
+    at: list[np.ndarray]
+    own: np.ndarray
+    ends: np.ndarray
+
+
+def _hash_pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    x = history * np.uint64(0x9E3779B185EBCA87) ^ word
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (x ^ x >> np.uint64(29)) & ~np.uint64(1)
+
+
+def find_sequences(block: pa.Table, order: int) -> Sequences:
+    """Hash every sequence of up to ``order`` words; single words have odd hashes, longer sequences even ones."""
+    words, ends = [], []
+    for part, last in zip(block["part"].to_pylist(), block["last"].to_pylist(), strict=True):
+        words += part.split()
+        if last:
+            words.append(END)
+        ends.append(len(words))
+    ends = np.array(ends, np.int64)
+    sizes = np.diff(ends, prepend=0)
+    place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) | np.uint64(1)
+    del words
+    levels = [word]
+    for _ in range(order - 1):
+        levels.append(np.concatenate((word[:1], _hash_pair(levels[-1][:-1], word[1:]))))
+    hashes, at = np.unique(np.concatenate([x[place >= k] for k, x in enumerate(levels)]), return_inverse=True)
+    placed, used = [], 0
+    for k in range(order):
+        whole = place >= k
+        found = np.full(len(word), ROOT)
+        found[whole] = at[used:used + whole.sum()]
+        used += whole.sum()
+        placed.append(found)
+    return Sequences(hashes, placed, place >= np.repeat(block["lead"].to_numpy(), sizes), ends)
+
+
+def count_sequences(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    """Training counts of all sequences of each block: ``block, shard, counts, n_words, n_distinct``.
+
+    ``counts`` holds 64-bit numbers in the order of the block's hashes within the shard's range.  The last two
+    columns add up to the number of training tokens and of distinct ones.
+    """
+    bounds = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
+
+    def send(block: pa.Table) -> pa.Table:
+        found = find_sequences(block, order)
+        counted = found.own & np.repeat(block["learned"].to_numpy(), np.diff(found.ends, prepend=0))
+        n = sum(np.bincount(at[counted & (at != ROOT)], minlength=len(found.hashes)) for at in found.at).astype(np.int32)
+        cuts = np.searchsorted(found.hashes, bounds)
+        hashes, counts = ([x.tobytes() for x in np.split(y, cuts)] for y in (found.hashes, n))
+        return pa.table({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([block["block"][0].as_py()] * shards, pa.int64()),
+                         "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x, np.uint64) for x in shard["hashes"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, np.int32) for x in shard["counts"].to_pylist()])
+        distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        total = np.bincount(at, counts, len(distinct)).astype(np.int64)
+        words = total[(distinct & np.uint64(1)) > 0]
+        answers = np.split(total[at], np.cumsum([len(x) for x in hashes])[:-1])
+        once = np.arange(len(hashes)) == 0
+        return pa.table({"block": shard["block"], "shard": shard["shard"], "counts": pa.array([x.tobytes() for x in answers], pa.binary()),
+                         "n_words": pa.array(once * words.sum()), "n_distinct": pa.array(once * (words > 0).sum())})
+
+    return (blocks.groupBy("block").applyInArrow(send, "shard int, block bigint, hashes binary, counts binary")
+            .groupBy("shard").applyInArrow(add_up, "block bigint, shard int, counts binary, n_words bigint, n_distinct bigint"))
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """States are numbered: 0 the root, then the frequent words, then longer sequences.
+    """States and words are numbers of sequences; ``ROOT`` is the empty history.
 
-    ``arcs`` maps a state and a word to a log10 probability and the next state; ``back`` and ``fail`` give each
-    state's backoff weight (log10) and failure arc, ``drop`` the sum of weights down to the root.
+    ``arcs`` maps a state and a word (``state << 32 | word``) to the sequence of both.  For each sequence, ``scores`` has
+    the log10 probability of its last word, ``after`` the state that follows, ``back`` and ``fail`` its failure arc.
     """
 
-    word_scores: list[float]
-    arcs: dict[int, tuple[float, int]]
+    arcs: dict[int, int]
+    scores: list[float]
+    after: list[int]
     back: list[float]
     fail: list[int]
-    drop: list[float]
-
-    def score(self, words: list[int]) -> float:
-        """Sum of log10 probabilities; word 0 is a rare word, of which only the failure arcs count."""
-        state, total, arcs, back, fail = 0, 0.0, self.arcs, self.back, self.fail
-        for word in words:
-            if not word:
-                total += self.drop[state]
-                state = 0
-                continue
-            while state:
-                if arc := arcs.get(state << WORD_BITS | word):
-                    total += arc[0]
-                    state = arc[1]
+
+    def score(self, words: list[int], lead: int = 0) -> float:
+        """Sum of log10 probabilities of all words but the first ``lead``, which are only history."""
+        state, total, skipped = ROOT, 0.0, 0.0
+        arcs, scores, after, back, fail = self.arcs, self.scores, self.after, self.back, self.fail
+        for place, word in enumerate(words):
+            if place == lead:
+                skipped = total
+            while state != ROOT:
+                if (longer := arcs.get(state << 32 | word)) is not None:
                     break
                 total += back[state]
                 state = fail[state]
             else:
-                total += self.word_scores[word]
-                state = word
-        return total
+                longer = word
+            total += scores[longer]
+            state = after[longer]
+        return total - skipped if len(words) > lead else 0.0
 
 
-def sequence_states(words: np.ndarray, known: list[np.ndarray], first: list[int]) -> np.ndarray:
-    """For each place, the state of the known sequence of ``len(known) + 1`` words that ends there, or 0."""
-    state = words
-    for keys, start in zip(known, first, strict=True):
-        longer = np.zeros_like(state)
-        key = (state[:-1] << WORD_BITS) | words[1:]
-        at = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
-        if len(keys):
-            longer[1:] = np.where((keys[at] == key) & (state[:-1] > 0), start + at, 0)
-        state = longer
-    return state
+def word_shares(counts: np.ndarray, n_words: int, n_distinct: int) -> np.ndarray:
+    """Smoothed probabilities of single words."""
+    return (counts + ADDED) / (n_words + ADDED * (n_distinct + 1))
 
 
-def count_sequences(coded: DataFrame, known: list[np.ndarray], first: list[int], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences one word longer than ``known`` that occur ``least`` times or more, as sorted keys, and their counts."""
-    shared = coded.sparkSession.sparkContext.broadcast((known, first))
+def build_automaton(found: Sequences, counts: np.ndarray, n_words: int, n_distinct: int, prior: float) -> Automaton:
+    """Turn training ``counts`` of a block's sequences into weights.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.concatenate([np.zeros(0, np.int64), *(np.append(np.frombuffer(x, np.int32), 0) for x in batch.column(0).to_pylist())]).astype(np.int64)
-            state = sequence_states(words, *shared.value)
-            both = (state[:-1] > 0) & (state[1:] > 0)  # a frequent sequence has frequent parts
-            key, n = np.unique(((state[:-1] << WORD_BITS) | words[1:])[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
-
-    found = (coded.select("common").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toArrow())
-    order = np.argsort(found["key"].to_numpy())
-    return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
-
-
-def build_automaton(vocabulary: Vocabulary, keys: list[np.ndarray], counts: list[np.ndarray], first: list[int]) -> Automaton:
-    """Discounted probabilities for known sequences, and the backoff weights that make up for them."""
-    n_words = len(vocabulary.words)
-    seen = np.concatenate([[vocabulary.total], vocabulary.counts, *counts]).astype(float)
-    scores = np.concatenate([[0.0], np.asarray(vocabulary.log_share(vocabulary.counts), float)])
-    fail, back, arcs = np.zeros(len(seen), np.int64), np.zeros(len(seen)), {}
-    logs = np.concatenate([scores, np.zeros(len(seen) - len(scores))])
-    for level, (key, n, start) in enumerate(zip(keys, counts, first, strict=True)):
-        history, word = key >> WORD_BITS, key & ((1 << WORD_BITS) - 1)
-        state = start + np.arange(len(key))
-        if level:  # the sequence without its first word is known too
-            shorter = (fail[history] << WORD_BITS) | word
-            fail[state] = first[level - 1] + np.searchsorted(keys[level - 1], shorter)
-        else:
-            fail[state] = word
-        share = (n - DISCOUNT) / seen[history]
-        logs[state] = np.log10(share)
-        used = np.bincount(history, share, len(seen))
-        below = np.bincount(history, 10 ** logs[fail[state]], len(seen))
-        own = np.unique(history)
-        back[own] = np.log10(np.maximum(1e-9, 1 - used[own]) / np.maximum(1e-9, 1 - below[own]))
-        after = state if level + 1 < len(keys) else fail[state]
-        arcs.update(zip(key.tolist(), zip(logs[state].tolist(), after.tolist(), strict=True), strict=True))
-    drop = np.zeros(len(seen))
-    for at in [slice(1, n_words + 1), *(slice(s, s + len(k)) for s, k in zip(first, keys, strict=True))]:
-        drop[at] = back[at] + drop[fail[at]]
-    return Automaton(scores.tolist(), arcs, back.tolist(), fail.tolist(), drop.tolist())
-
-
-def score_texts(docs: DataFrame, learn: Column, order: int = 3, max_words: int = 1 << 20, max_sequences: int = 1 << 16) -> DataFrame:
+    After a history seen c times, a word seen n times there has probability (n + prior * p) / (c + prior), where p is
+    its probability after the next shorter history.
+    """
+    share, fail, arcs = word_shares(counts, n_words, n_distinct), np.full(len(counts), ROOT), {}
+    after = np.where(counts > 0, np.arange(len(counts)), ROOT)
+    for k in range(1, len(found.at)):
+        here = np.flatnonzero(found.at[k] != ROOT)
+        sequence, first = np.unique(found.at[k][here], return_index=True)
+        here = here[first]
+        history, shorter, word = found.at[k - 1][here - 1], found.at[k - 1][here], found.at[0][here]
+        share[sequence] = (counts[sequence] + prior * share[shorter]) / (counts[history] + prior)
+        fail[sequence] = shorter
+        seen = counts[sequence] > 0
+        after[sequence] = np.where(seen & (k + 1 < len(found.at)), sequence, after[shorter])
+        arcs.update(zip((history[seen] << 32 | word[seen]).tolist(), sequence[seen].tolist(), strict=True))
+    return Automaton(arcs, np.log10(share).tolist(), after.tolist(), np.log10(prior / (counts + prior)).tolist(), fail.tolist())
+
+
+def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 100.0) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text)`` where ``learn`` is true, and score all rows.
 
     Returns one row per input row: ``doc_id, learned, n_tokens, n_known`` (tokens that training has),
     ``train_tokens, base_score`` (single words only) and ``score`` (the whole model), both as log10 probabilities.
-    At most ``max_words`` words and ``max_sequences`` sequences of each length up to ``order`` become states: those
-    that make up such a share of all tokens that there can't be more.  All other words are looked up by a join.
-    Null and empty texts hold the end token only.  Without training texts every token has the same probability.
+    Tokens are the words, A-Z in lower case, and one end token.  ``order`` (2 or more) is the longest sequence counted;
+    ``prior`` is the weight of the shorter history, in words.  Null and empty texts hold the end token only.
+    Without training texts every token has the same probability.  Words and sequences are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "language_model")
-    learned = F.coalesce(learn, F.lit(False)).alias("learned")
-    counts = stored(count_tokens(docs.where(learned)), folder, "tokens")
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    rare = F.col("n") < total / max_words
-    frequent = counts.where(~rare).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-    vocabulary = Vocabulary(frequent["token"].to_pylist(), frequent["n"].to_numpy(), total, distinct)
-
-    coded = stored(encode(docs.select("doc_id", learned, "text"), vocabulary).withColumn("row", F.monotonically_increasing_id()), folder, "coded")
-    keys: list[np.ndarray] = []
-    numbers: list[np.ndarray] = []
-    first: list[int] = []
-    for _ in range(order - 1):
-        key, n = count_sequences(coded.where("learned"), keys, first, max(2, total / max_sequences))
-        first.append(first[-1] + len(keys[-1]) if keys else len(vocabulary.words) + 1)
-        keys.append(key)
-        numbers.append(n)
-    automaton = spark.sparkContext.broadcast(build_automaton(vocabulary, keys, numbers, first))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            model, found = automaton.value, []
-            scores = np.array(model.word_scores)
-            for data in batch.column(3).to_pylist():
-                words = np.frombuffer(data, np.int32)
-                found.append((len(words), int((words > 0).sum()), float(scores[words].sum()), model.score(words.tolist())))
-            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], ["row", "doc_id", "learned", "n_tokens", "n_common", "base", "model"])
+    blocks = cut_blocks(docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), "text"), order, folder)
+    size = blocks.agg(F.sum(F.length("part"))).first()[0] or 0
+    shards = 1 + size * order // (8 * SHARD_TOKENS)
+    counted = stored(count_sequences(blocks, order, shards), folder, "counts")
+    n_words, n_distinct = (x or 0 for x in counted.agg(F.sum("n_words"), F.sum("n_distinct")).first())
+
+    def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = find_sequences(block, order)
+        answers = answers.sort_by("shard")["counts"].to_pylist()
+        counts = np.concatenate([np.frombuffer(x, np.int64) for x in answers])
+        automaton = build_automaton(found, counts, n_words, n_distinct, prior)
+        words, rows, start = found.at[0], [], 0
+        base = np.log10(word_shares(counts, n_words, n_distinct))
+        for lead, end in zip(block["lead"].to_pylist(), found.ends.tolist(), strict=True):
+            own = words[start + lead:end]
+            rows.append((len(own), int((counts[own] > 0).sum()), float(base[own].sum()), automaton.score(words[start:end].tolist(), lead)))
+            start = end
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+        return pa.table([block["row"], block["doc_id"], block["learned"], *columns], ["row", "doc_id", "learned", "n_tokens", "n_known", "base", "model"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    walked = (coded.select("row", "doc_id", "learned", "common")
-              .mapInArrow(run, f"row bigint, doc_id {id_type}, learned boolean, n_tokens bigint, n_common bigint, base double, model double"))
-    share = F.log10((F.coalesce("n", F.lit(0)) + F.lit(ADDED)) / F.lit(total + ADDED * (distinct + 1)))
-    others = (coded.select("row", F.explode("rare").alias("token")).join(counts.where(rare), "token", "left")
-              .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(share).alias("rare_score")))
-    rare_score = F.coalesce("rare_score", F.lit(0.0))
-    return (walked.join(others, "row", "left")
-            .select("doc_id", "learned", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + rare_score).alias("base_score"),
-                    (F.col("model") + rare_score).alias("score")))
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text``, the last column, by ``common`` (32-bit word numbers, 0 for a rare word) and ``rare`` (those words)."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
-    kept = docs.drop("text").schema
-    names = [*kept.names, "common", "rare"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value, 1)}
-        for batch in batches:
-            common, rare = [], []
-            for text in encoded_texts(batch.column(batch.num_columns - 1)):
-                words = tokens(text)
-                coded = [numbers.get(w, 0) for w in words]
-                common.append(np.array(coded, np.int32).tobytes())
-                rare.append([w for w, c in zip(words, coded, strict=True) if not c])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(common, pa.binary()), pa.array(rare, pa.list_(pa.binary()))],
-                                             names)
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
-    return docs.mapInArrow(run, f"{schema}, common binary, rare array<binary>")
+    walked = (blocks.groupBy("block").cogroup(counted.select("block", "shard", "counts").groupBy("block"))
+              .applyInArrow(walk, f"row bigint, doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, base double, model double"))
+    return (walked.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("learned").alias("learned"), F.sum("n_tokens").alias("n_tokens"),
+                                      F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("model").alias("score"))
+            .select("doc_id", "learned", "n_tokens", "n_known", F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylvan.llm.language_id import build_trees, document_languages, judge, keep_recognised, learn_contexts, predict_language
-from sylvan.llm.language_model import Vocabulary, build_automaton, score_texts
+from sylvan.llm.language_model import score_texts
 from sylvan.llm.quality import document_quality, fit_additive, learn_quality, score_quality
 
 
@@ -65,36 +65,47 @@ def test_quality_without_labels_and_odd_texts(spark, docs):
     assert [r.score for r in score_quality(table, learn_quality(table, labels), "doc_id").collect()] == [0.5] * 5
 
 
-def test_automaton_probabilities_sum_to_one():
-    text = [1, 2, 3, 1, 2, 1, 1, 3, 2, 3, 1, 2, 3, 3, 3, 1, 2, 3] * 3
-    vocabulary = Vocabulary([b"a", b"b", b"c"], np.array([text.count(i) for i in (1, 2, 3)]), len(text), 3)
-    pairs, triples = Counter(zip(text, text[1:])), Counter(zip(text, text[1:], text[2:]))
-    pairs = {k: n for k, n in pairs.items() if n > 3}
-    key2 = sorted((a << 21 | b, n) for (a, b), n in pairs.items())
-    place = {k: 4 + i for i, (k, _) in enumerate(key2)}
-    key3 = sorted((place[a << 21 | b] << 21 | c, n) for (a, b, c), n in triples.items() if (a, b) in pairs and (b, c) in pairs)
-    keys, counts = [np.array([k for k, _ in x]) for x in (key2, key3)], [np.array([n for _, n in x]) for x in (key2, key3)]
-    model = build_automaton(vocabulary, keys, counts, [4, 4 + len(key2)])
-    unseen = 0.1 / (len(text) + 0.4)  # what smoothing leaves for any new word
-    for history in ([], [1], [2], [1, 2], [2, 3], [3, 1]):
-        base = model.score(history)
-        total = sum(10 ** (model.score([*history, w]) - base) for w in (1, 2, 3)) + unseen * 10 ** (model.score([*history, 0]) - base)
-        assert total == pytest.approx(1, rel=1e-6)
-
-
-def test_scores_match_counts(docs):
+def word_probability(counts, history, word, prior):
+    """The model's definition, for one word after a history."""
+    total, distinct = sum(n for k, n in counts.items() if len(k) == 1), sum(len(k) == 1 for k in counts)
+    p = (counts[word,] + 0.1) / (total + 0.1 * (distinct + 1))
+    for k in range(1, len(history) + 1):
+        p = (counts[*history[-k:], word] + prior * p) / (counts[history[-k:]] + prior)
+    return p
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_match_counts(docs, order):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice("the The of a b c d e f".split()) + rng.choice(["", "", str(rng.randint(0, 99))]) for _ in range(30))) for i in range(80)]
-    rows += [(80, None), (81, " "), (None, "the of new")]
-    table = docs(*rows)
-    train = Counter(w for i, t in rows if i is not None and i % 4 for w in [*(t or "").lower().split(), ""])
-    total = sum(train.values())
-    got = {r.doc_id: r for r in score_texts(table, F.col("doc_id") % 4 != 0, max_words=64, max_sequences=64).collect()}
-    assert len(got) == len(rows)
+    rows += [(80, None), (81, " "), (None, "the of new"), (83, "the of\ta "), (84, "f e d the c b a " * 160_000)]  # the last is cut in parts
+    counts = Counter()
+    for i, text in rows:
+        words = (*(text or "").lower().split(), "")
+        if i is not None and i % 4:
+            for k in range(order):
+                counts.update(zip(*(words[j:] for j in range(k + 1))))
+        elif i == 84:
+            long_words = words
+    total = sum(n for k, n in counts.items() if len(k) == 1)
+    for history in [(), ("the",), ("of",), ("the", "of"), ("new",), ("new", "the")][:6 if order == 3 else 3]:
+        known = sum(word_probability(counts, history, w, 20) for w, in [k for k in counts if len(k) == 1])
+        assert known + word_probability(counts, history, "never seen", 20) == pytest.approx(1)
+
+    got = {r.doc_id: r for r in score_texts(docs(*rows), F.col("doc_id") % 4 != 0, order=order, prior=20).collect()}
+    assert len(got) == len(rows) and len(long_words) > 1_000_000
+    known_scores = {}
     for i, text in rows:
-        words, r = [*(text or "").lower().split(), ""], got[i]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(train[w] > 0 for w in words), total)
-        assert r.base_score == pytest.approx(sum(math.log10((train[w] + 0.1) / (total + 0.1 * (len(train) + 1))) for w in words))
-        assert r.score < 0
-    assert [r.n_known for r in score_texts(docs((1, "a b")), F.lit(False)).collect()] == [0]
+        words, r, score, base = (*(text or "").lower().split(), ""), got[i], 0.0, 0.0
+        for at, word in enumerate(words):
+            history = words[max(0, at - order + 1):at]
+            if (history, word) not in known_scores:
+                known_scores[history, word] = [math.log10(word_probability(counts, h, word, 20)) for h in (history, ())]
+            score, base = score + known_scores[history, word][0], base + known_scores[history, word][1]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w,] > 0 for w in words), total)
+        assert (r.score, r.base_score) == (pytest.approx(score), pytest.approx(base))
+
+
+def test_scores_without_training_texts(docs):
+    assert [(r.n_known, r.score) for r in score_texts(docs((1, "a b")), F.lit(False)).collect()] == [(0, 0)]
     assert score_texts(docs(), F.lit(True)).count() == 0
