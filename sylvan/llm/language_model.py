@@ -33,27 +33,26 @@ from sylvan.sources.workspace import new_run_dir
 
 END = b""  # no word is empty
 ADDED = 0.1
-BLOCK_BYTES = 1 << 23
-PART_BYTES = 1 << 21
-SHARD_TOKENS = 1 << 22
+WALKED_TOKENS = 1 << 16
 ROOT = -1
 _SPACE = re.compile(SPACE.encode())
 
 
-def parts(text: bytes, order: int) -> Iterator[tuple[int, bytes, bool]]:
-    """Cut a long text at white space: ``lead, part, last``.
+def parts(text: bytes, order: int, size: int) -> Iterator[tuple[int, bytes, bool]]:
+    """Cut a text at white space after each ``size`` bytes: ``lead, part, last``.
 
     A part opens with the ``lead`` words before it, which are only its history.
     """
     at, before = 0, []
-    while space := _SPACE.search(text, at + PART_BYTES):
+    while space := _SPACE.search(text, at + size):
         part = text[at:space.start()]
-        yield len(before), b" ".join([*before, part]), False
-        before, at = [*before, *part.split()][1 - order:], space.start()
+        if words := part.split():
+            yield len(before), b" ".join([*before, part]), False
+        before, at = [*before, *words][1 - order:], space.start()
     yield len(before), b" ".join([*before, text[at:]]), True
 
 
-def cut_blocks(docs: DataFrame, order: int, folder: str) -> DataFrame:
+def cut_blocks(docs: DataFrame, order: int, block_bytes: int, folder: str) -> DataFrame:
     """Write ``docs(doc_id, learned, text)`` as parts of texts, bucketed by ``block``, and read them back."""
     spark = docs.sparkSession
 
@@ -64,8 +63,8 @@ def cut_blocks(docs: DataFrame, order: int, folder: str) -> DataFrame:
             found = []
             for at, text in enumerate(encoded_texts(batch.column(2))):
                 row += 1
-                for lead, part, last in parts(text.lower(), order):
-                    if size >= BLOCK_BYTES:
+                for lead, part, last in parts(text.lower(), order, block_bytes // 2):
+                    if size >= block_bytes:
                         block, size = block + 1, 0
                     size += len(part) + 1
                     found.append((at, block, row, lead, last, part))
@@ -134,17 +133,18 @@ def count_sequences(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """Training counts of all sequences of each block: ``block, shard, counts, n_words, n_distinct``.
 
     ``counts`` holds 64-bit numbers in the order of the block's hashes within the shard's range.  The last two
-    columns add up to the number of training tokens and of distinct ones.
+    columns add up to the number of training tokens and of distinct ones.  Only shards that a block has hashes for
+    get a row from it, so there are never more rows than sequences.
     """
-    bounds = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
 
     def send(block: pa.Table) -> pa.Table:
         found = find_sequences(block, order)
         counted = found.own & np.repeat(block["learned"].to_numpy(), np.diff(found.ends, prepend=0))
         n = sum(np.bincount(at[counted & (at != ROOT)], minlength=len(found.hashes)) for at in found.at).astype(np.int32)
-        cuts = np.searchsorted(found.hashes, bounds)
+        shard = (found.hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)  # ranges of hashes, in order
+        cuts = np.flatnonzero(np.diff(shard)) + 1
         hashes, counts = ([x.tobytes() for x in np.split(y, cuts)] for y in (found.hashes, n))
-        return pa.table({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([block["block"][0].as_py()] * shards, pa.int64()),
+        return pa.table({"shard": pa.array(shard[[0, *cuts]].astype(np.int32)), "block": pa.array([block["block"][0].as_py()] * len(hashes), pa.int64()),
                          "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -162,6 +162,20 @@ def count_sequences(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             .groupBy("shard").applyInArrow(add_up, "block bigint, shard int, counts binary, n_words bigint, n_distinct bigint"))
 
 
+def in_text_order(at: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Number the sequences ``at`` some tokens by where they first stand, so that a walk reads memory in order.
+
+    Returns the new numbers in place of ``at``, and the ``counts`` of these sequences alone.
+    """
+    numbers = np.stack(at, axis=1).ravel()
+    first = np.empty(len(counts) + 1, np.int64)  # the last place is for ROOT
+    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+    order = numbers[(first[numbers] == np.arange(len(numbers))) & (numbers != ROOT)]
+    new = np.full(len(counts) + 1, ROOT)
+    new[order] = np.arange(len(order))
+    return [new[x] for x in at], counts[order]
+
+
 @dataclass(frozen=True)
 class Automaton:
     """States and words are numbers of sequences; ``ROOT`` is the empty history.
@@ -200,28 +214,28 @@ def word_shares(counts: np.ndarray, n_words: int, n_distinct: int) -> np.ndarray
     return (counts + ADDED) / (n_words + ADDED * (n_distinct + 1))
 
 
-def build_automaton(found: Sequences, counts: np.ndarray, n_words: int, n_distinct: int, prior: float) -> Automaton:
-    """Turn training ``counts`` of a block's sequences into weights.
+def build_automaton(at: list[np.ndarray], counts: np.ndarray, n_words: int, n_distinct: int, prior: float) -> Automaton:
+    """Turn training ``counts`` of a block's sequences, which stand ``at`` its tokens, into weights.
 
     After a history seen c times, a word seen n times there has probability (n + prior * p) / (c + prior), where p is
     its probability after the next shorter history.
     """
     share, fail, arcs = word_shares(counts, n_words, n_distinct), np.full(len(counts), ROOT), {}
     after = np.where(counts > 0, np.arange(len(counts)), ROOT)
-    for k in range(1, len(found.at)):
-        here = np.flatnonzero(found.at[k] != ROOT)
-        sequence, first = np.unique(found.at[k][here], return_index=True)
+    for k in range(1, len(at)):
+        here = np.flatnonzero(at[k] != ROOT)
+        sequence, first = np.unique(at[k][here], return_index=True)
         here = here[first]
-        history, shorter, word = found.at[k - 1][here - 1], found.at[k - 1][here], found.at[0][here]
+        history, shorter, word = at[k - 1][here - 1], at[k - 1][here], at[0][here]
         share[sequence] = (counts[sequence] + prior * share[shorter]) / (counts[history] + prior)
         fail[sequence] = shorter
         seen = counts[sequence] > 0
-        after[sequence] = np.where(seen & (k + 1 < len(found.at)), sequence, after[shorter])
+        after[sequence] = np.where(seen & (k + 1 < len(at)), sequence, after[shorter])
         arcs.update(zip((history[seen] << 32 | word[seen]).tolist(), sequence[seen].tolist(), strict=True))
     return Automaton(arcs, np.log10(share).tolist(), after.tolist(), np.log10(prior / (counts + prior)).tolist(), fail.tolist())
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 100.0) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 100.0, block_bytes: int = 1 << 22, shard_bytes: int = 1 << 24) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text)`` where ``learn`` is true, and score all rows.
 
     Returns one row per input row: ``doc_id, learned, n_tokens, n_known`` (tokens that training has),
@@ -229,13 +243,15 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 1
     Tokens are the words, A-Z in lower case, and one end token.  ``order`` (2 or more) is the longest sequence counted;
     ``prior`` is the weight of the shorter history, in words.  Null and empty texts hold the end token only.
     Without training texts every token has the same probability.  Words and sequences are told apart by 64-bit hashes.
+    ``block_bytes`` and ``shard_bytes`` of text are what one task counts and adds up at a time.  They don't change the
+    result; with more memory for each task, larger ones move less data.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "language_model")
-    blocks = cut_blocks(docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), "text"), order, folder)
+    blocks = cut_blocks(docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), "text"), order, block_bytes, folder)
     size = blocks.agg(F.sum(F.length("part"))).first()[0] or 0
-    shards = 1 + size * order // (8 * SHARD_TOKENS)
+    shards = 1 + size * (order - 1) // shard_bytes
     counted = stored(count_sequences(blocks, order, shards), folder, "counts")
     n_words, n_distinct = (x or 0 for x in counted.agg(F.sum("n_words"), F.sum("n_distinct")).first())
 
@@ -243,13 +259,18 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 1
         found = find_sequences(block, order)
         answers = answers.sort_by("shard")["counts"].to_pylist()
         counts = np.concatenate([np.frombuffer(x, np.int64) for x in answers])
-        automaton = build_automaton(found, counts, n_words, n_distinct, prior)
-        words, rows, start = found.at[0], [], 0
-        base = np.log10(word_shares(counts, n_words, n_distinct))
-        for lead, end in zip(block["lead"].to_pylist(), found.ends.tolist(), strict=True):
-            own = words[start + lead:end]
-            rows.append((len(own), int((counts[own] > 0).sum()), float(base[own].sum()), automaton.score(words[start:end].tolist(), lead)))
-            start = end
+        del answers
+        leads, ends, rows, at = block["lead"].to_pylist(), found.ends.tolist(), [], 0
+        while len(rows) < len(ends):  # an automaton for some texts at a time stays small
+            start = at
+            to = max(len(rows) + 1, int(np.searchsorted(found.ends, start + WALKED_TOKENS)))
+            placed, seen = in_text_order([x[start:ends[to - 1]] for x in found.at], counts)
+            automaton = build_automaton(placed, seen, n_words, n_distinct, prior)
+            base = np.log10(word_shares(seen, n_words, n_distinct))
+            for lead, end in zip(leads[len(rows):to], ends[len(rows):to], strict=True):
+                words, at = placed[0][at - start:end - start], end
+                own = words[lead:]
+                rows.append((len(own), int((seen[own] > 0).sum()), float(base[own].sum()), automaton.score(words.tolist(), lead)))
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
         return pa.table([block["row"], block["doc_id"], block["learned"], *columns], ["row", "doc_id", "learned", "n_tokens", "n_known", "base", "model"])

@@ -78,7 +78,7 @@ def word_probability(counts, history, word, prior):
 def test_scores_match_counts(docs, order):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice("the The of a b c d e f".split()) + rng.choice(["", "", str(rng.randint(0, 99))]) for _ in range(30))) for i in range(80)]
-    rows += [(80, None), (81, " "), (None, "the of new"), (83, "the of\ta "), (84, "f e d the c b a " * 160_000)]  # the last is cut in parts
+    rows += [(80, None), (81, " "), (None, "the of new"), (83, "the of\ta "), (84, "f e d the c b a " * 160_000), (85, " " * 3_000_000)]  # the last two are cut in parts
     counts = Counter()
     for i, text in rows:
         words = (*(text or "").lower().split(), "")
@@ -92,7 +92,7 @@ def test_scores_match_counts(docs, order):
         known = sum(word_probability(counts, history, w, 20) for w, in [k for k in counts if len(k) == 1])
         assert known + word_probability(counts, history, "never seen", 20) == pytest.approx(1)
 
-    got = {r.doc_id: r for r in score_texts(docs(*rows), F.col("doc_id") % 4 != 0, order=order, prior=20).collect()}
+    got = {r.doc_id: r for r in score_texts(docs(*rows), F.col("doc_id") % 4 != 0, order=order, prior=20, block_bytes=1 << 20, shard_bytes=1 << 18).collect()}
     assert len(got) == len(rows) and len(long_words) > 1_000_000
     known_scores = {}
     for i, text in rows:
