@@ -59,9 +59,9 @@ def unpack(run: str, max_bytes: int) -> str | None:
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        for _ in range(8):
-            if not data.startswith((b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")):
-                break
+        seen = set()  # data may unpack to itself
+        while data not in seen and data.startswith((b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")):
+            seen.add(data)
             data = zlib.decompressobj(47).decompress(data, max_bytes)
         text = data.decode()
     except (binascii.Error, zlib.error, ValueError):

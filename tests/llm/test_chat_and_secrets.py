@@ -1,6 +1,7 @@
 import base64
 import gzip
 import zlib
+from functools import reduce
 from urllib.parse import quote
 
 import pytest
@@ -41,6 +42,7 @@ SECRET = "password = made-up-value-1"
     lambda s: "".join(f"\\u{ord(c):04x}" for c in s),
     lambda s: base64.b64encode(s.encode()).decode(),
     lambda s: base64.b64encode(gzip.compress(s.encode())).decode(),
+    lambda s: base64.b64encode(reduce(lambda data, _: gzip.compress(data), range(12), s.encode())).decode(),
     lambda s: quote(base64.urlsafe_b64encode(zlib.compress(base64.b64encode(s.encode() * 2))).decode() + "%41"),
 ])
 def test_secrets_below_layers_are_placed_in_the_text(wrap):
