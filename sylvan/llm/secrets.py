@@ -2,15 +2,17 @@
 
 Every text starts a worklist.  A layer is scanned for secrets, then unwrapped:
 URL escapes, Unicode escapes, base64 runs and compressed data each give a new
-layer, until nothing new appears.  A layer that was seen before isn't unwrapped
-again, so data that decodes to itself ends.  Each character of a layer knows the
-span of the original text that it came from.
+layer, until nothing new appears.  Each character of a layer knows the span of the
+original text that it came from.  A layer that was seen before at the same place
+isn't unwrapped again, so data that decodes to itself ends, while copies at other
+places are all found.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -100,11 +102,12 @@ def find_secrets(text: str, max_bytes: int = 1 << 26) -> tuple[list[Span], list[
     if not encoded(text):
         return base, base
     places = np.arange(len(text) + 1)
-    found, seen, work = set(base), {text}, [(text, places[:-1], places[1:])]
+    found, seen, work = set(base), set(), [(text, places[:-1], places[1:])]
     while work:
         for layer, start, end in layers(*work.pop(), max_bytes):
-            if layer not in seen:
-                seen.add(layer)
+            key = layer, hashlib.sha256(start.tobytes() + end.tobytes()).digest()
+            if key not in seen:
+                seen.add(key)
                 found |= {(int(start[a]), kind, int(end[b - 1])) for a, kind, b in scan(layer)}
                 work.append((layer, start, end))
     covered = {(a, b) for a, _, b in base}

@@ -52,6 +52,13 @@ def test_secrets_below_layers_are_placed_in_the_text(wrap):
     assert all(4 <= a < b <= 4 + len(hidden) for a, _, b in spans)
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    hidden = base64.b64encode(quote(base64.b64encode(SECRET.encode()).decode() + "%").encode()).decode()
+    text = f"{hidden} and {hidden}, {hidden}"
+    places = [i for i in range(len(text)) if text.startswith(hidden, i)]
+    assert find_secrets(text)[1] == [(i, 0, i + len(hidden)) for i in places]
+
+
 def test_plain_secrets(docs):
     key = "AKIA" + "Z" * 16
     text = f"é PassWD: '{'x' * 6}' token=ab api-key= secret:12345 {key} {'0a' * 12} ſecret=abcdefgh"
