@@ -11,11 +11,12 @@ places are all found.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,12 @@ ASSIGNED_CHARS = 6
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")  # wrapped lines are one run
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+SEPARATORS = re.compile(r"[/_-]+")
+BASE64_CHARS = 16
+COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+BREAKS = dict.fromkeys(map(ord, "\n\t\r"))
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -56,19 +62,81 @@ def unescape(escape: str) -> str | None:
         return None
 
 
-def unpack(run: str, max_bytes: int) -> str | None:
-    """Decode a base64 run, and what is compressed in it; None if that gives no printable text."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+def decode(run: str) -> bytes:
+    """Decode base64 without padding; a last character that completes no byte is left out."""
+    run = run[:-1] if len(run) % 4 == 1 else run
+    return base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
+
+
+def readable(data: bytes) -> str:
+    """``data`` as far as it is printable text."""
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        seen = set()  # data may unpack to itself
-        while data not in seen and data.startswith((b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")):
-            seen.add(data)
-            data = zlib.decompressobj(47).decompress(data, max_bytes)
         text = data.decode()
-    except (binascii.Error, zlib.error, ValueError):
-        return None
-    return text if text and text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+    except UnicodeDecodeError as error:
+        text = data[:error.start].decode()
+    if text.translate(BREAKS).isprintable():
+        return text
+    return text[:next(i for i, c in enumerate(text) if not c.isprintable() and ord(c) not in BREAKS)]
+
+
+def inflate(data: bytes, max_bytes: int) -> tuple[str, int]:
+    """The text compressed at the start of ``data``, and how many bytes hold it."""
+    seen, used = set(), 0  # data may unpack to itself
+    try:
+        while data not in seen and data.startswith(COMPRESSED):
+            seen.add(data)
+            stream = zlib.decompressobj(47)
+            plain = stream.decompress(data, max_bytes)
+            used = used or len(data) - len(stream.unused_data)
+            data = plain
+    except zlib.error:
+        return "", 0
+    return readable(data), used
+
+
+def unpack(run: str, starts: list[int], max_bytes: int) -> Iterator[tuple[str, int, int, bool]]:
+    """Texts in a base64 run: each with its start and end in the run, and whether it was compressed.
+
+    A path or a word may stand before the encoded data, so each of ``starts`` and each place after a separator
+    is tried, from where the text before ended.
+    """
+    done = 0
+    for at in sorted({*starts, *(m.end() for m in SEPARATORS.finditer(run))}):
+        if at < done or len(run) - at < BASE64_CHARS:
+            continue
+        size = BASE64_CHARS
+        data = decode(run[at:at + size])
+        if packed := data.startswith(COMPRESSED):
+            plain, used = inflate(decode(run[at:]), max_bytes)
+        else:
+            used = len((plain := readable(data)).encode())
+            while at + size < len(run) and used > len(data) - 4:  # the last character may be cut
+                size *= 8
+                data = decode(run[at:at + size])
+                used = len((plain := readable(data)).encode())
+        if plain and used >= BASE64_CHARS * 3 // 4:
+            done = min(at + -(-used * 4 // 3), len(run))
+            yield plain, at, done, packed
+
+
+def unpack_lines(text: str, lines: list[tuple[int, int]], start: np.ndarray, end: np.ndarray, max_bytes: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Layers in the base64 that stands on ``lines`` of ``text``, each character placed at the lines that it comes from."""
+    parts = [text[a:b].rstrip("=") for a, b in lines]
+    offsets = [0, *accumulate(map(len, parts))]
+    for plain, at, to, packed in unpack("".join(parts), offsets[:-1], max_bytes):
+        first, last = bisect_right(offsets, at) - 1, bisect_right(offsets, to - 1) - 1
+        starts = np.array([start[a] for a, _ in lines[first:last + 1]])
+        ends = np.array([end[b - 1] for _, b in lines[first:last + 1]])
+        starts[0] = start[lines[first][0] + at - offsets[first]]
+        if to < offsets[last + 1]:
+            ends[-1] = end[lines[last][0] + to - 1 - offsets[last]]
+        if packed or first == last:
+            yield plain, np.full(len(plain), starts[0]), np.full(len(plain), ends[-1])
+        else:
+            stops = np.cumsum([len(c.encode()) for c in plain])  # a byte takes up to two characters of the run
+            begins = np.append(0, stops[:-1])
+            yield (plain, starts[np.searchsorted(offsets, at + begins * 4 // 3, "right") - 1 - first],
+                   ends[np.searchsorted(offsets, at + (stops * 8 - 1) // 6, "right") - 1 - first])
 
 
 def layers(text: str, start: np.ndarray, end: np.ndarray, max_bytes: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -84,8 +152,10 @@ def layers(text: str, start: np.ndarray, end: np.ndarray, max_bytes: int) -> Ite
         if parts:
             yield "".join(parts) + text[at:], np.concatenate([*starts, start[at:]]), np.concatenate([*ends, end[at:]])
     for m in BASE64.finditer(text):
-        if (plain := unpack(m[0], max_bytes)) is not None:
-            yield plain, np.full(len(plain), start[m.start()]), np.full(len(plain), end[m.end() - 1])
+        lines = [x.span() for x in BASE64_LINE.finditer(text, m.start(), m.end())]
+        yield from unpack_lines(text, lines, start, end, max_bytes)
+        for line in lines if len(lines) > 1 else ():  # they may also be separate runs
+            yield from unpack_lines(text, [line], start, end, max_bytes)
 
 
 def encoded(text: str) -> bool:

@@ -59,6 +59,26 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert find_secrets(text)[1] == [(i, 0, i + len(hidden)) for i in places]
 
 
+@pytest.mark.parametrize("pack", [bytes, zlib.compress, gzip.compress])
+@pytest.mark.parametrize("before, after", [("https://example.com/", "/edit"), ("my-long_file-name/", " "), ("internationalization\n", "\nThen")])
+def test_base64_is_found_inside_a_longer_run(pack, before, after):
+    hidden = base64.urlsafe_b64encode(pack(SECRET.encode())).decode().rstrip("=")
+    spans = find_secrets(before + hidden + after)[1]
+    assert any(kind == 0 and a == len(before) and b >= len(before + hidden) for a, kind, b in spans)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n  "])
+def test_wrapped_base64_is_read_as_a_whole(line_end):
+    plain = "".join(f"{i} é " for i in range(9)) + SECRET + " and so on" * 20
+    for data in (plain.encode(), zlib.compress(bytes(range(33, 127)) * 2 + plain.encode())):
+        encoded = base64.b64encode(data).decode()
+        lines = [encoded[i:i + 76] for i in range(0, len(encoded), 76)]
+        text = "key:\n" + line_end.join(lines) + "\nend"
+        crossing = (5, 0, 5 + len(line_end.join(lines[:2])))
+        whole = (5, 0, 5 + len(line_end.join(lines)))
+        assert (crossing if data == plain.encode() else whole) in find_secrets(text)[1]
+
+
 def test_plain_secrets(docs):
     key = "AKIA" + "Z" * 16
     text = f"é PassWD: '{'x' * 6}' token=ab api-key= secret:12345 {key} {'0a' * 12} ſecret=abcdefgh"
