@@ -5,7 +5,9 @@ are partitioned by size.  From each item only its smallest shingle hashes are
 kept, just so many that an item contained to the threshold must have one of them
 in the document; larger items keep more.  Documents look up only shingle hashes
 that are small enough to be among these, and documents too short for an item
-are passed over.  What is found is verified by exact shingle containment.
+are passed over.  An item shorter than a shingle is one shingle of its own
+length, which is looked up among the document's word runs of that length.  What is
+found is verified by exact shingle containment.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE + "+"), "")
 
 
-def _shingles(parts: str, size: int) -> Column:
+def _shingles(parts: str, size: int | Column) -> Column:
     """Each run of ``size`` elements of the array column ``parts``, hashed if they are hashes, else joined as text.
 
     Fewer elements make one run.  ``parts`` must be a column of its own, not an expression: it is read at every run.
@@ -43,37 +45,40 @@ def find_test_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
     """Return ``row_key, doc_id, item_id, containment`` for every item found in a row of ``docs(doc_id, text)``.
 
     ``items`` has ``item_id, text``.  Containment is the share of the item's distinct shingles that the document
-    holds, at least ``threshold``.  Texts of fewer words than a shingle count as one shingle, so such an item is
-    found only in a document that says nothing else.  Null and blank texts hold nothing and are never found.
+    holds, at least ``threshold``.  An item of fewer words than a shingle is one shingle, found wherever a document
+    has these words in a row.  Null and blank texts hold nothing and are never found.
     Rows alike in id and text are reported once, an item id with several texts for its best one.
     """
     folder = new_run_dir(docs.sparkSession, "test_items")
     shingled = (hashed_words(items.select("item_id", words("text").alias("words")).where(F.size("words") > 0))
-                .select("item_id", F.array_distinct(_shingles("words", shingle_words)).alias("shingles"),
+                .select("item_id", F.least(F.size("words"), F.lit(shingle_words)).alias("run"),
+                        F.array_distinct(_shingles("words", shingle_words)).alias("shingles"),
                         F.array_sort(F.array_distinct(_shingles("word_hashes", shingle_words))).alias("hashes")))
     size = F.size("hashes")
     partition = F.floor(F.log2(size)).alias("size_class")
     # Of n shingles, a contained item misses (1 - threshold) n at most; one more than that can't all be missing.
     sketch = F.slice("hashes", 1, F.floor(size * (1 - threshold) + 1e-9).cast("int") + 1)
-    shingled = stored(shingled.select(F.struct("item_id", F.xxhash64("shingles").alias("text")).alias("item"), "item_id", partition,
+    shingled = stored(shingled.select(F.struct("item_id", F.xxhash64("shingles").alias("text")).alias("item"), "item_id", "run", partition,
                                       size.alias("size"), "shingles", sketch.alias("sketch")), folder, "items")
-    index = stored(shingled.select("item", "size_class", "size", F.explode("sketch").alias("hash")).distinct(), folder, "sketches")
-    highest = index.agg(F.max("hash")).first()[0]
-    if highest is None:
-        highest = -(1 << 63)
+    index = stored(shingled.select("item", "run", "size_class", "size", F.explode("sketch").alias("hash")).distinct(), folder, "sketches")
+    highest = {shingle_words: -(1 << 63)} | dict(index.groupBy("run").agg(F.max("hash")).collect())
+
+    def small_hashes(run: int) -> Column:
+        hashes = F.filter(f"hashes_{run}", lambda h: h <= highest[run])
+        return hashes if run == shingle_words else F.array_distinct(hashes)
 
     looked_up = (hashed_words(docs.select(row_key().alias("row_key"), words("text").alias("words")))
-                 .select("row_key", _shingles("word_hashes", shingle_words).alias("hashes"))
-                 .select("row_key", F.size("hashes").alias("doc_size"), F.explode(F.filter("hashes", lambda h: h <= highest)).alias("hash")))
+                 .select("row_key", *[_shingles("word_hashes", run).alias(f"hashes_{run}") for run in highest])
+                 .select("row_key", F.size(f"hashes_{shingle_words}").alias("doc_size"), F.explode(F.concat(*map(small_hashes, highest))).alias("hash")))
     found = (looked_up.join(index, "hash").where(F.col("doc_size") >= F.col("size") * threshold)
-             .select("row_key", "item").distinct())
+             .select("row_key", "item", "run").distinct())
     found = stored(found, folder, "candidates")
 
     key = row_key()
     held = F.size(F.array_intersect("held", "shingles")) / F.col("size")
     return (docs.select(key.alias("row_key"), "text").join(found, "row_key")
-            .select("row_key", "item", words("text").alias("words"))
-            .select("row_key", "item", _shingles("words", shingle_words).alias("held"))
+            .select("row_key", "item", "run", words("text").alias("words"))
+            .select("row_key", "item", _shingles("words", F.col("run")).alias("held"))
             .join(shingled.select("item", "item_id", "size", "shingles"), "item")
             .select("row_key", "item_id", held.alias("containment")).where(F.col("containment") >= threshold - 1e-9)
             .groupBy("row_key", "item_id").agg(F.max("containment").alias("containment"))

@@ -7,9 +7,9 @@ from sylvan.llm.mixing import mix_sources, mixed_documents
 from sylvan.llm.url_filters import judge_urls
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = (text or "").lower().split()
-    return {" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def test_items_found_as_by_brute_force(spark, docs):
@@ -23,7 +23,7 @@ def test_items_found_as_by_brute_force(spark, docs):
             part = item.split()
             texts += [f"{say(30)} {item.upper()} {say(700)}", f"{say(9)} {' '.join(part[len(part) // 8:])} {say(9)}", " ".join(part[:len(part) // 2])]
     rows = list(enumerate(texts))
-    want = {(d, i): len(shingles(t) & shingles(x)) / len(shingles(x)) for d, t in rows for i, x in items if shingles(x)}
+    want = {(d, i): len(shingles(t, min(5, len(x.split()))) & shingles(x)) / len(shingles(x)) for d, t in rows for i, x in items if shingles(x)}
     want = {k: v for k, v in want.items() if v >= 0.8}
     table = spark.createDataFrame(items, "item_id long, text string")
     found = find_test_items(docs(*rows, *rows), table)
@@ -35,6 +35,15 @@ def test_items_found_as_by_brute_force(spark, docs):
     assert find_test_items(docs(), table).count() == 0
 
 
+def test_short_items_are_found_in_long_documents(docs, spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "two plus two"), (3, "is it so often"), (4, "one two three four five six")], "item_id long, text string")
+    long = "filler words " * 50
+    rows = [(1, f"{long}in  PARIS {long}"), (2, f"{long}two plus\ntwo is it so"), (3, f"two plus {long}two"), (4, "paris"), (5, "is it so often"),
+            (6, f"{long}one two three four five six"), (7, "parisian")]
+    found = {(r.doc_id, r.item_id, r.containment) for r in find_test_items(docs(*rows), items).collect()}
+    assert found == {(1, 1, 1.0), (2, 2, 1.0), (4, 1, 1.0), (5, 3, 1.0), (6, 4, 1.0)}
+
+
 def test_targets_and_totals_of_a_mix(docs):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 40), None, s) for i, s in enumerate(rng.choices(["a", "b", "c", "d", None], [60, 5, 10, 20, 5], k=900))]
