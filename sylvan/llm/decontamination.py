@@ -4,15 +4,15 @@ How many of an item's word shingles a document holds is its containment.  Items
 are partitioned by size.  From each item only its smallest shingle hashes are
 kept, just so many that an item contained to the threshold must have one of them
 in the document; larger items keep more.  Documents look up only shingle hashes
-that are small enough to be among these, and documents too short for an item
-are passed over.  An item shorter than a shingle is one shingle of its own
+that are small enough to be among these: each partition has its highest hash and
+its smallest item, and a document too short for that item leaves the partition out.  An item shorter than a shingle is one shingle of its own
 length, which is looked up among the document's word runs of that length.  What is
 found is verified by exact shingle containment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.llm.rows import SPACE, drop_rows, row_key, stored
@@ -41,6 +41,12 @@ def hashed_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("word_hashes", F.transform("words", lambda w: F.xxhash64(w)))
 
 
+def hash_limit(partitions: list[Row], threshold: float) -> Column:
+    """The highest ``hash`` that a document of ``doc_size`` shingles can share with an item of ``partitions(hash, size)``."""
+    none = F.lit(-(1 << 63))
+    return F.greatest(none, none, *[F.when(F.col("doc_size") >= p["size"] * threshold, F.lit(p["hash"])) for p in partitions])
+
+
 def find_test_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Return ``row_key, doc_id, item_id, containment`` for every item found in a row of ``docs(doc_id, text)``.
 
@@ -61,7 +67,10 @@ def find_test_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
     shingled = stored(shingled.select(F.struct("item_id", F.xxhash64("shingles").alias("text")).alias("item"), "item_id", "run", partition,
                                       size.alias("size"), "shingles", sketch.alias("sketch")), folder, "items")
     index = stored(shingled.select("item", "run", "size_class", "size", F.explode("sketch").alias("hash")).distinct(), folder, "sketches")
-    highest = {shingle_words: -(1 << 63)} | dict(index.groupBy("run").agg(F.max("hash")).collect())
+    partitions = index.groupBy("run", "size_class").agg(F.max("hash").alias("hash"), F.min("size").alias("size")).collect()
+    highest = {shingle_words: -(1 << 63)}
+    for p in partitions:
+        highest[p["run"]] = max(p["hash"], highest.get(p["run"], p["hash"]))
 
     def small_hashes(run: int) -> Column:
         hashes = F.filter(f"hashes_{run}", lambda h: h <= highest[run])
@@ -69,7 +78,8 @@ def find_test_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
 
     looked_up = (hashed_words(docs.select(row_key().alias("row_key"), words("text").alias("words")))
                  .select("row_key", *[_shingles("word_hashes", run).alias(f"hashes_{run}") for run in highest])
-                 .select("row_key", F.size(f"hashes_{shingle_words}").alias("doc_size"), F.explode(F.concat(*map(small_hashes, highest))).alias("hash")))
+                 .select("row_key", F.size(f"hashes_{shingle_words}").alias("doc_size"), F.explode(F.concat(*map(small_hashes, highest))).alias("hash"))
+                 .where(F.col("hash") <= hash_limit(partitions, threshold)))
     found = (looked_up.join(index, "hash").where(F.col("doc_size") >= F.col("size") * threshold)
              .select("row_key", "item", "run").distinct())
     found = stored(found, folder, "candidates")

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import Row
 
-from sylvan.llm.decontamination import drop_leaks, find_test_items
+from sylvan.llm.decontamination import drop_leaks, find_test_items, hash_limit
 from sylvan.llm.mixing import mix_sources, mixed_documents
 from sylvan.llm.url_filters import judge_urls
 
@@ -35,6 +36,13 @@ def test_items_found_as_by_brute_force(spark, docs):
     assert find_test_items(docs(), table).count() == 0
 
 
+def test_short_documents_leave_out_partitions_of_large_items(spark):
+    partitions = [Row(hash=-5, size=1), Row(hash=70, size=10), Row(hash=30, size=100)]
+    sizes = spark.createDataFrame([(1,), (7,), (8,), (500,)], "doc_size int")
+    assert [r[0] for r in sizes.select(hash_limit(partitions, 0.8)).collect()] == [-5, -5, 70, 70]
+    assert sizes.select(hash_limit([], 0.8)).first()[0] == -(1 << 63)
+
+
 def test_short_items_are_found_in_long_documents(docs, spark):
     items = spark.createDataFrame([(1, "Paris"), (2, "two plus two"), (3, "is it so often"), (4, "one two three four five six")], "item_id long, text string")
     long = "filler words " * 50
