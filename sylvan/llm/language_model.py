@@ -235,7 +235,7 @@ def build_automaton(at: list[np.ndarray], counts: np.ndarray, n_words: int, n_di
     return Automaton(arcs, np.log10(share).tolist(), after.tolist(), np.log10(prior / (counts + prior)).tolist(), fail.tolist())
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 100.0, block_bytes: int = 1 << 22, shard_bytes: int = 1 << 23) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 3, prior: float = 100.0, block_bytes: int = 1 << 22, shard_bytes: int = 1 << 23) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text)`` where ``learn`` is true, and score all rows.
 
     Returns one row per input row: ``doc_id, learned, n_tokens, n_known`` (tokens that training has),

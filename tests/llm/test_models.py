@@ -109,3 +109,9 @@ def test_scores_match_counts(docs, order):
 def test_scores_without_training_texts(docs):
     assert [(r.n_known, r.score) for r in score_texts(docs((1, "a b")), F.lit(False)).collect()] == [(0, 0)]
     assert score_texts(docs(), F.lit(True)).count() == 0
+
+
+def test_two_words_of_history_count_unless_told_otherwise(docs):
+    rows = [(i, text) for i, text in enumerate(["red tea cold", "hot tea warm"] * 20)]
+    pairs, default = (sum(r.score for r in score_texts(docs(*rows), F.lit(True), prior=1, **kw).collect()) for kw in ({"order": 2}, {}))
+    assert default > pairs + 5
