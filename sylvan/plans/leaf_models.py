@@ -56,9 +56,9 @@ def _mapped(rows: DataFrame) -> DataFrame:
     return clf.rbf_features(rows, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
 
 
-def _svm_spec(classes: int, n: int) -> nn.NetSpec:
-    """The final SVM settings for a fit on ``n`` rows."""
-    return nn.NetSpec("svm", 0, 0, classes, vec.RBF_DIM, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR, 1.0 / (SVM_C * max(n, 1)))
+def _svm_spec(classes: int) -> nn.NetSpec:
+    """The final SVM settings."""
+    return nn.NetSpec("svm", 0, 0, classes, vec.RBF_DIM, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR, cost=SVM_C)
 
 
 def photo_classifier(v: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -67,7 +67,7 @@ def photo_classifier(v: DataFrame) -> Callable[[DataFrame], DataFrame]:
     Returns a function from rows ``(id, features)`` to ``(id, predicted)``, where ``predicted`` is a label's name.
     """
     names = v.select("label", "label_name").distinct()
-    spec = _svm_spec(vec.n_classes(v), v.count())
+    spec = _svm_spec(vec.n_classes(v))
     params = nn.fit_many(_mapped(v), [nn.TrainJob(spec)])[0].params
 
     def classify(rows: DataFrame) -> DataFrame:
@@ -94,9 +94,8 @@ def compare_families(v: DataFrame, forest_folds: DataFrame | None = None) -> dic
 
     # svm: soft-margin SVM on random Fourier features, all fold fits and the final fit together
     z_fold, z_test = _mapped(folded), _mapped(test)
-    sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").count().withColumnRenamed("count", "n").collect()}
-    jobs = [nn.TrainJob(_svm_spec(classes, n_train - sizes[f]), holdout=f) for f in folds]
-    jobs.append(nn.TrainJob(_svm_spec(classes, n_train)))
+    jobs = [nn.TrainJob(_svm_spec(classes), holdout=f) for f in folds]
+    jobs.append(nn.TrainJob(_svm_spec(classes)))
     out["svm"] = _network_family(z_fold, z_test, jobs, folds)
 
     # knn: exact neighbours, fold rows excluded from their own fold's candidates
@@ -145,12 +144,12 @@ def _network_family(fold_rows: DataFrame, test: DataFrame, jobs: list, folds: li
 def test_predictions(v: DataFrame) -> DataFrame:
     """``family, id, predicted`` for the test rows of ``v``, each family fitted once on all train rows."""
     spark, train, test = v.sparkSession, vec.train_rows(v), vec.test_rows(v)
-    classes, width, n = vec.n_classes(v), vec.width_of(v), train.count()
+    classes, width = vec.n_classes(v), vec.width_of(v)
 
     def network(kind: str, units: tuple[int, int]) -> nn.NetSpec:
         return nn.NetSpec(kind, *units, classes, width, NET_EPOCHS, NET_BATCH, vec.SEED, vec.NET_LR)
 
-    svm = _svm_spec(classes, n)
+    svm = _svm_spec(classes)
     specs = [network("dense", DENSE_UNITS), network("conv1d", CONV_UNITS)]
     nets = nn.fit_many(train, [nn.TrainJob(s) for s in specs])
     machine = nn.fit_many(_mapped(train), [nn.TrainJob(svm)])[0]

@@ -279,7 +279,6 @@ def svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     classes = n_classes(v)
     folded = folded_train(v, stratified=True).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
     distinct = [c for c in cands if c["equivalent_to"] == c["candidate_id"]]
 
     def group_of(c):
@@ -302,9 +301,8 @@ def svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
         jobs, keys = [], []
         for c in members:
             for f in sorted(sizes):
-                n_fit = max(total - sizes[f], 1)
                 spec = nn.NetSpec("svm", 0, 0, classes, width, SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
-                                  1.0 / (float(c["values"]["C"]) * n_fit))
+                                  cost=float(c["values"]["C"]))
                 jobs.append(nn.TrainJob(spec, holdout=f))
                 keys.append((c["candidate_id"], f))
         pred = _held_out(rows, jobs, keys)
@@ -319,7 +317,7 @@ def svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
         g = group_of(best)
         rows = features_for(train_rows(v), g)
         spec = nn.NetSpec("svm", 0, 0, classes, width_of(rows), SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
-                          1.0 / (float(best["values"]["C"]) * max(total, 1)))
+                          cost=float(best["values"]["C"]))
         return g, spec, nn.fit_many(rows, [nn.TrainJob(spec)])[0].params
 
     return GridResult(summary, best, refit)
