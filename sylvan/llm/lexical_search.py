@@ -66,8 +66,11 @@ def hash_terms(terms: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms))
 
 
-def make_block(docs: list[tuple[object, bytes, Counter]]) -> dict[str, object]:
-    """One index row for some documents: ``(doc_id, terms joined by blanks, their counts)``."""
+def make_block(texts: list[tuple[object, bytes]]) -> dict[str, object] | None:
+    """One index row for some ``(doc_id, text)``; None if no text has a term."""
+    docs = [(doc_id, b" ".join(terms), Counter(terms)) for doc_id, text in texts if (terms := text.translate(_BYTES).split())]
+    if not docs:
+        return None
     numbers: dict[bytes, int] = defaultdict(count().__next__)
     term = np.concatenate([np.fromiter(map(numbers.__getitem__, c), np.int64, len(c)) for *_, c in docs])
     times = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for *_, c in docs])
@@ -88,7 +91,7 @@ def make_block(docs: list[tuple[object, bytes, Counter]]) -> dict[str, object]:
 def build_index(docs: DataFrame, folder: str, block_docs: int = 2048, block_bytes: int = 1 << 22) -> SearchIndex:
     """Write an index of ``docs(doc_id, text)`` below ``folder``.
 
-    A block holds at most ``block_docs`` documents and, unless a single one is longer, ``block_bytes`` of terms.
+    A block holds at most ``block_docs`` documents and, unless a single one is longer, ``block_bytes`` of text.
     Documents without a term, null texts among them, are left out.
     """
     ship_package(docs.sparkSession)
@@ -101,17 +104,15 @@ def build_index(docs: DataFrame, folder: str, block_docs: int = 2048, block_byte
             kinds = pa.schema([("doc_ids", pa.list_(batch.schema.field(0).type)), ("terms", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int64())),
                                ("most", pa.list_(pa.int64())), ("width", pa.int64()), ("slices", pa.binary()), ("vocabulary", pa.list_(pa.string())),
                                ("doc_counts", pa.list_(pa.int64()))])
-            split = [t.translate(_BYTES).split() for t in encoded_texts(batch.column(1))]
-            split = sorted(((d, b" ".join(t), Counter(t)) for d, t in zip(batch.column(0).to_pylist(), split, strict=True) if t), key=lambda x: len(x[2]))
-            block, size = [], 0
-            for doc in split:
-                if block and (len(block) == block_docs or size + len(doc[1]) > block_bytes):
-                    yield pa.RecordBatch.from_pylist([make_block(block)], kinds)
+            ids, texts, block, size = batch.column(0).to_pylist(), encoded_texts(batch.column(1)), [], 0
+            order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+            for place, i in enumerate(order, 1):
+                block.append((ids[i], texts[i]))
+                size += len(texts[i])
+                if place == len(order) or len(block) == block_docs or size + len(texts[order[place]]) > block_bytes:
+                    if made := make_block(block):
+                        yield pa.RecordBatch.from_pylist([made], kinds)
                     block, size = [], 0
-                block.append(doc)
-                size += len(doc[1])
-            if block:
-                yield pa.RecordBatch.from_pylist([make_block(block)], kinds)
 
     blocks = stored(docs.select("doc_id", "text").mapInArrow(run, schema), folder, "blocks")
     counted = blocks.select(F.explode(F.arrays_zip("vocabulary", "doc_counts")).alias("t"))
