@@ -13,6 +13,9 @@ the union of its actual and predicted labels.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,27 +87,34 @@ def classification_scores(df: DataFrame, keys: list[str] | None = None, actual:
     return s.select(*keys, "n", "accuracy", "macro_f1", "kappa")
 
 
-class ClassificationScoreEvaluator:
-    """Evaluator-style wrapper: one of accuracy, macro_f1 or kappa of a predictions table.
+class ClassificationScoreEvaluator(Evaluator, DefaultParamsReadable, DefaultParamsWritable):
+    """Spark ML evaluator: one of accuracy, macro_f1 or kappa of a predictions table.
 
     ``evaluate(df)`` returns a float computed by the same single aggregate as
-    ``classification_scores``; ``evaluate_all`` returns all three at once, so
-    one fit can be scored for every metric.
+    ``classification_scores``, not-a-number where the score is undefined;
+    ``evaluate_all`` returns all three at once, so one fit can be scored for
+    every metric.  It works in Spark's ``CrossValidator`` and can be saved.
     """
 
+    metric = Param(Params._dummy(), "metric", "accuracy, macro_f1 or kappa", TypeConverters.toString)
+    actual = Param(Params._dummy(), "actual", "column of true labels", TypeConverters.toString)
+    predicted = Param(Params._dummy(), "predicted", "column of predicted labels", TypeConverters.toString)
+
     def __init__(self, metric: str = "accuracy", actual: str = "actual", predicted: str = "predicted"):
+        super().__init__()
         if metric not in ("accuracy", "macro_f1", "kappa"):
             raise ValueError(f"unknown metric {metric}")
-        self.metric, self.actual, self.predicted = metric, actual, predicted
+        self._set(metric=metric, actual=actual, predicted=predicted)
 
     def evaluate_all(self, df: DataFrame) -> dict:
-        rows = classification_scores(df, [], self.actual, self.predicted).collect()
+        rows = classification_scores(df, [], self.getOrDefault(self.actual), self.getOrDefault(self.predicted)).collect()
         if not rows:
             return {"n": 0, "accuracy": None, "macro_f1": None, "kappa": None}
         return rows[0].asDict()
 
-    def evaluate(self, df: DataFrame):
-        return self.evaluate_all(df)[self.metric]
+    def _evaluate(self, dataset: DataFrame) -> float:
+        score = self.evaluate_all(dataset)[self.getOrDefault(self.metric)]
+        return float("nan") if score is None else score
 
     def isLargerBetter(self) -> bool:
         return True

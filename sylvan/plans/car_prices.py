@@ -14,11 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.functions.dates import utc_day
-from sylvan.operators import encoding, listings as lst, regression, splits
+from sylvan.operators import encoding, listings as lst, regression, splits, stages
+from sylvan.plans.listings import merged_listings
 from sylvan.sources.tables import read_table
 from sylvan.sources.workspace import new_run_dir
 
@@ -201,6 +203,36 @@ def price_backtest(spark: SparkSession, base_dir: str, min_train: int = 100) ->
             .select("month", "n_train", F.col("n").alias("n_test"), "mae", "rmse", "mse"))
 
 
+def price_pipeline() -> Pipeline:
+    """The price model as one Spark ML pipeline: fit it on :func:`model_rows`, then save and load it as a whole.
+
+    Categories are coded on all rows, the elastic net is fitted on the train split.
+    """
+    return Pipeline(stages=[stages.FrequencyCoder(inputCols=CATEGORIES, unseen="keep"),
+                            stages.ElasticNet(inputCols=FEATURES, labelCol=TARGET, regParam=REG_PARAM,
+                                              elasticNetParam=ELASTIC_NET_PARAM, fitWhere="split = 'train'")])
+
+
+def value_stock(stock: DataFrame, fitted: PipelineModel) -> DataFrame:
+    """What each dealer asks for its listings in ``stock``, against what the fitted price model expects.
+
+    Totals cover the listings that have both a price and an expected price; they are null if there are none.
+    Listings without a dealer are left out.  The largest dealer's rows are added up before the shuffle.
+    """
+    valued = fitted.transform(stock.where("dealer_id is not null").select("dealer_id", TARGET, "year", "km_driven", *CATEGORIES))
+    priced = F.col(TARGET).isNotNull() & F.col("prediction").isNotNull()
+    return valued.groupBy("dealer_id").agg(
+        F.count("*").alias("listings"), F.count_if(priced).alias("priced"),
+        F.sum(F.when(priced, F.col(TARGET))).alias("asking_total"), F.sum(F.when(priced, F.col("prediction"))).alias("expected_total"))
+
+
+def dealer_stock_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value every dealer's current stock with the saved price model."""
+    saved = new_run_dir(spark, "price_pipeline")
+    price_pipeline().fit(model_rows(_listings(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)).save(saved)
+    return value_stock(merged_listings(spark, base_dir), PipelineModel.load(saved))
+
+
 @dataclass
 class PriceModelReport:
     null_counts: DataFrame

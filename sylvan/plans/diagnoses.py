@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvan.functions.dates import utc_day
-from sylvan.operators import metrics
+from sylvan.operators import bootstrap, metrics
 from sylvan.sources.tables import read_table
 
 MODEL_KEYS = ["model_name", "model_version"]
@@ -76,6 +76,24 @@ def daily_scores(rows: DataFrame) -> DataFrame:
     return s.select(*keys, "n", "accuracy", "macro_f1", "kappa")
 
 
+def version_pairs(rows: DataFrame) -> DataFrame:
+    """Every two model versions that scored the same image, side by side, the first by name and version on side a.
+
+    An image has one scored row for each version, so it gives as many rows as there are pairs of versions.
+    """
+    a, b = (rows.select("image_id", F.struct("model_name", "model_version").alias(f"model_{s}"), F.col("actual").alias(f"actual_{s}"),
+                        F.col("predicted").alias(f"predicted_{s}")) for s in "ab")
+    return (a.join(b, "image_id").where("model_a < model_b")
+            .select(*[F.col(f"model_{s}.{c}").alias(f"{c.removeprefix('model_')}_{s}") for s in "ab" for c in MODEL_KEYS],
+                    "actual_a", "predicted_a", "actual_b", "predicted_b"))
+
+
+def diagnosis_model_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of every two model versions on the images that both judged, with intervals for the difference."""
+    rows = scored_rows(read_table(spark, base_dir, "leaf_diagnoses"))
+    return bootstrap.score_differences(version_pairs(rows), ["name_a", "version_a", "name_b", "version_b"])
+
+
 SCORED_SQL = """
 WITH latest AS (
   SELECT * FROM (

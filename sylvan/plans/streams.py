@@ -12,7 +12,7 @@ from sylvan.operators import listings as lst
 from sylvan.plans import leaf_models
 from sylvan.sources.tables import read_table, stream_table
 from sylvan.sources.workspace import new_run_dir
-from sylvan.streaming import diagnoses as sd, images as si, listings as sl
+from sylvan.streaming import diagnoses as sd, images as si, listings as sl, prices as sp
 
 
 def listing_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,6 +35,14 @@ def listing_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return sl.read_upserted(spark, current, f"{run}/table")
 
 
+def price_model_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients of the price model after all listings have streamed in."""
+    run = new_run_dir(spark, "price_model_stream")
+    q = sp.price_model_stream(stream_table(spark, base_dir, "car_listings"), f"{run}/table", f"{run}/checkpoint")
+    q.awaitTermination()
+    return sp.latest_model(spark, f"{run}/table")
+
+
 def image_stream_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Image catalogue built from a stream of uploads (invalid ones also quarantined)."""
     run = new_run_dir(spark, "image_stream_catalog")
