@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sylvan.operators import encoding, images as im, splits
+from sylvan.operators import compressed_search, encoding, images as im, splits
 from sylvan.sources import images as src
 from sylvan.sources.tables import read_table
 from sylvan.sources.workspace import new_run_dir
@@ -201,6 +201,23 @@ def leaf_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def similar_leaf_images(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The labelled scans most like each uploaded photograph, looked up in a saved index of short codes.
+
+    Every 9 values of a scan's features, the gradient histogram of one cell, become one byte.  The compact features keep all distances.
+    """
+    out = new_run_dir(spark, "similar_leaf_images")
+    for table in ("leaf_scans", "leaf_images"):
+        images = src.distinct_images(read_table(spark, base_dir, table).select("image_id", "image"))
+        write_feature_table(image_features(images, compact=True), f"{out}/{table}")
+    scans = spark.read.parquet(f"{out}/leaf_scans").withColumnRenamed("image_id", "id")
+    uploads = spark.read.parquet(f"{out}/leaf_images").withColumnRenamed("image_id", "qid")
+    compressed_search.build_index(scans, part_width=im.BINS, entries=64).save(f"{out}/index")
+    found = compressed_search.CompressedIndex.load(spark, f"{out}/index").nearest(uploads, scans, k)
+    return (found.join(scans.select(F.col("id").alias("nid"), "label"), "nid")
+            .select(F.col("qid").alias("image_id"), "rank", F.col("nid").alias("neighbour_id"), "label", "distance"))
+
+
 def feature_shape_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows and width overall (split null) and per split."""
     feats = image_features(_images(spark, base_dir)).select("image_id", F.size("features").alias("w"))

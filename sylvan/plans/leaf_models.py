@@ -53,7 +53,7 @@ def leaf_vectors(spark: SparkSession, base_dir: str, table: str = "leaf_images")
 
 def _mapped(rows: DataFrame) -> DataFrame:
     """Rows with the random Fourier features that the SVM works on."""
-    return clf.rbf_features(rows, SVM_GAMMA, vec.RBF_DIM, vec.SEED).drop("features").withColumnRenamed("z", "features")
+    return vec.kernel_rows(rows, SVM_GAMMA)
 
 
 def _svm_spec(classes: int) -> nn.NetSpec:

@@ -10,16 +10,17 @@ wrappers do).
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.operators import classifiers as clf
-from sylvan.operators import metrics, networks as nn, neighbors, splits, tuning
+from sylvan.operators import compressed_search, metrics, networks as nn, neighbors, splits, tuning
 from sylvan.sources.workspace import new_run_dir
 
 FOLDS = 10
@@ -133,17 +134,10 @@ def nearest_training_vectors(v: DataFrame, k: int = 4) -> DataFrame:
                                       "neighbour_class", "distance")
 
 
-# Share of k-means groups searched per query by the approximate neighbour search.
-# Unclustered 64-wide embeddings need more than half of them for 90 percent recall.
-PROBE_FRACTION = 0.6
-
-
-def approx_nearest_vectors(v: DataFrame, k: int = 4, probe_fraction: float = PROBE_FRACTION,
-                           group_rows: int = 64) -> DataFrame:
-    """About the k nearest train rows: only the nearest k-means groups are searched."""
-    index = neighbors.PivotIndex(_index_rows(train_rows(v)), group_rows, clustered=True)
-    probes = max(1, math.ceil(probe_fraction * len(index.pivots)))
-    nb = index.query_approx(_queries(test_rows(v)), k, probes)
+def approx_nearest_vectors(v: DataFrame, k: int = 4, part_width: int = 2, shortlist: int = 32) -> DataFrame:
+    """About the k nearest train rows: all are scanned as short codes, ``shortlist`` of them are compared exactly."""
+    train = train_rows(v).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    nb = compressed_search.build_index(train, part_width).nearest(_queries(test_rows(v)), train, k, shortlist)
     return nb.select(F.col("qid").alias("id"), "rank", F.col("nid").alias("neighbour_id"), "distance")
 
 
@@ -210,6 +204,36 @@ def _spread(cands: list[dict], scores: DataFrame) -> DataFrame:
     return eq.join(scores.withColumnRenamed("candidate_id", "source"), "source").drop("source")
 
 
+def kernel_rows(rows: DataFrame, gamma: float | None) -> DataFrame:
+    """``rows`` with random Fourier features of a Gaussian kernel in place of ``features``; unchanged without ``gamma``."""
+    if gamma is None:
+        return rows
+    return clf.rbf_features(rows, gamma, RBF_DIM, SEED).drop("features").withColumnRenamed("z", "features")
+
+
+@dataclass(frozen=True)
+class FittedNetwork:
+    """A trained network or SVM; ``gamma`` is set if it works on kernel features."""
+
+    spec: nn.NetSpec
+    params: list[np.ndarray]
+    gamma: float | None = None
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``id, predicted`` for every row of ``rows(id, features)``."""
+        return nn.predict_many(kernel_rows(rows, self.gamma), {(0, None): (self.spec, self.params)}).select("id", "predicted")
+
+    def save(self, path: str) -> None:
+        rows = [(place, list(p.shape), p.ravel().tolist(), json.dumps(asdict(self.spec)), self.gamma) for place, p in enumerate(self.params)]
+        schema = "place int, shape array<int>, weights array<double>, spec string, gamma double"
+        SparkSession.active().createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedNetwork:
+        rows = spark.read.parquet(path).orderBy("place").collect()
+        return cls(nn.NetSpec(**json.loads(rows[0].spec)), [np.array(r.weights).reshape(r.shape) for r in rows], rows[0].gamma)
+
+
 @dataclass
 class GridResult:
     """Scores of a grid's candidates, the best of them, and a function that fits it on all train rows."""
@@ -225,6 +249,12 @@ def _best(summary: DataFrame, cands: list[dict]) -> dict:
     return next(c for c in cands if c["candidate_id"] == r["candidate_id"])
 
 
+def _refitted(result: GridResult, v: DataFrame, job: str, out: str | None) -> DataFrame:
+    """Refit the best candidate on all train rows, save it to ``out`` or a new run folder, and return the summary."""
+    result.refit().save(out or f"{new_run_dir(v.sparkSession, job)}/best_model")
+    return result.summary
+
+
 def knn_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     cands = tuning.candidates(grid, "knn")
     folded = folded_train(v).persist(StorageLevel.MEMORY_AND_DISK)
@@ -281,22 +311,16 @@ def svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     distinct = [c for c in cands if c["equivalent_to"] == c["candidate_id"]]
 
-    def group_of(c):
-        return "linear" if c["values"]["kernel"] == "linear" else f"rbf:{float(c['values']['gamma'])!r}"
+    def gamma_of(c: dict) -> float | None:
+        return None if c["values"]["kernel"] == "linear" else float(c["values"]["gamma"])
 
-    groups: dict[str, list] = {}
+    groups: dict[float | None, list] = {}
     for c in distinct:
-        groups.setdefault(group_of(c), []).append(c)
-
-    def features_for(rows: DataFrame, g: str) -> DataFrame:
-        if g == "linear":
-            return rows
-        z = clf.rbf_features(rows, float(g.split(":", 1)[1]), RBF_DIM, SEED)
-        return z.drop("features").withColumnRenamed("z", "features")
+        groups.setdefault(gamma_of(c), []).append(c)
 
     all_preds = None
-    for g, members in groups.items():
-        rows = features_for(folded, g).persist(StorageLevel.MEMORY_AND_DISK)
+    for gamma, members in groups.items():
+        rows = kernel_rows(folded, gamma).persist(StorageLevel.MEMORY_AND_DISK)
         width = width_of(rows)
         jobs, keys = [], []
         for c in members:
@@ -314,11 +338,10 @@ def svm_grid(v: DataFrame, grid: DataFrame) -> GridResult:
     best = _best(summary, cands)
 
     def refit():
-        g = group_of(best)
-        rows = features_for(train_rows(v), g)
+        rows = kernel_rows(train_rows(v), gamma_of(best))
         spec = nn.NetSpec("svm", 0, 0, classes, width_of(rows), SVM_EPOCHS, SVM_BATCH, SEED, NET_LR,
                           cost=float(best["values"]["C"]))
-        return g, spec, nn.fit_many(rows, [nn.TrainJob(spec)])[0].params
+        return FittedNetwork(spec, nn.fit_many(rows, [nn.TrainJob(spec)])[0].params, gamma_of(best))
 
     return GridResult(summary, best, refit)
 
@@ -369,12 +392,12 @@ def forest_grid(v: DataFrame, grid: DataFrame, workers: int = 8) -> GridResult:
                       preds.select("candidate_id", "id", "fold", "predicted"))
 
 
-def svm_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return svm_grid(v, grid).summary
+def svm_grid_search(v: DataFrame, grid: DataFrame, out: str | None = None) -> DataFrame:
+    return _refitted(svm_grid(v, grid), v, "svm_grid_search", out)
 
 
-def forest_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return forest_grid(v, grid).summary
+def forest_grid_search(v: DataFrame, grid: DataFrame, out: str | None = None) -> DataFrame:
+    return _refitted(forest_grid(v, grid), v, "forest_grid_search", out)
 
 
 # ------------------------------------------------------------ network grids
@@ -405,12 +428,12 @@ def network_grid(v: DataFrame, grid: DataFrame, family: str, lr: float = NET_LR)
     summary.count()
     best = _best(summary, cands)
     spec = spec_of(best)
-    return GridResult(summary, best, lambda: (spec, nn.fit_many(train_rows(v), [nn.TrainJob(spec)])[0].params))
+    return GridResult(summary, best, lambda: FittedNetwork(spec, nn.fit_many(train_rows(v), [nn.TrainJob(spec)])[0].params))
 
 
-def dense_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return network_grid(v, grid, "dense").summary
+def dense_grid_search(v: DataFrame, grid: DataFrame, out: str | None = None) -> DataFrame:
+    return _refitted(network_grid(v, grid, "dense"), v, "dense_grid_search", out)
 
 
-def conv1d_grid_search(v: DataFrame, grid: DataFrame) -> DataFrame:
-    return network_grid(v, grid, "conv1d").summary
+def conv1d_grid_search(v: DataFrame, grid: DataFrame, out: str | None = None) -> DataFrame:
+    return _refitted(network_grid(v, grid, "conv1d"), v, "conv1d_grid_search", out)
