@@ -11,12 +11,13 @@ places are all found.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 SEPARATORS = re.compile(r"[/_-]+")
 BASE64_CHARS = 16
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
-BREAKS = dict.fromkeys(map(ord, "\n\t\r"))
+UNREADABLE = re.compile("[\x00-\x08\x0e-\x1a\x1c-\x1f\x7f-\x9f\ufffd]")  # an escape character may start a colour code
+OVERLAP = 1 << 16
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -51,15 +53,12 @@ def scan(text: str) -> list[Span]:
     return sorted(found)
 
 
-def unescape(escape: str) -> str | None:
-    """Decode one run of URL or Unicode escapes; None if it isn't valid text."""
-    try:
-        if escape[0] == "%":
-            return bytes.fromhex(escape.replace("%", "")).decode()
-        units = re.findall(r"\\u(.{4})|\\x(.{2})", escape)
-        return b"".join(int(u or x, 16).to_bytes(2, "big") for u, x in units).decode("utf-16-be")
-    except ValueError:
-        return None
+def unescape(escape: str) -> str:
+    """Decode one run of URL or Unicode escapes; what isn't valid text becomes U+FFFD."""
+    if escape[0] == "%":
+        return bytes.fromhex(escape.replace("%", "")).decode(errors="replace")
+    units = re.findall(r"\\u(.{4})|\\x(.{2})", escape)
+    return b"".join(int(u or x, 16).to_bytes(2, "big") for u, x in units).decode("utf-16-be", errors="replace")
 
 
 def decode(run: str) -> bytes:
@@ -68,33 +67,69 @@ def decode(run: str) -> bytes:
     return base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
 
 
+def is_text(text: str) -> bool:
+    """Whether control characters and decoding errors are rare enough for text, whatever else stands there."""
+    return 4 * len(UNREADABLE.findall(text)) <= len(text)
+
+
 def readable(data: bytes) -> str:
-    """``data`` as far as it is printable text."""
+    """``data`` up to where it stops being UTF-8; empty if that isn't text."""
     try:
         text = data.decode()
     except UnicodeDecodeError as error:
         text = data[:error.start].decode()
-    if text.translate(BREAKS).isprintable():
-        return text
-    return text[:next(i for i, c in enumerate(text) if not c.isprintable() and ord(c) not in BREAKS)]
+    return text if is_text(text) else ""
 
 
-def inflate(data: bytes, max_bytes: int) -> tuple[str, int]:
-    """The text compressed at the start of ``data``, and how many bytes hold it."""
-    seen, used = set(), 0  # data may unpack to itself
+def decompress(chunks: Iterable[bytes], piece_bytes: int, ends: list[int] | None = None) -> Iterator[bytes]:
+    """Unpack all members of a compressed stream, ``piece_bytes`` at a time; damage ends it.
+
+    ``ends`` gets the number of bytes that were left over after each member.
+    """
+    stream = None
     try:
-        while data not in seen and data.startswith(COMPRESSED):
-            seen.add(data)
-            stream = zlib.decompressobj(47)
-            plain = stream.decompress(data, max_bytes)
-            used = used or len(data) - len(stream.unused_data)
-            data = plain
+        for chunk in chunks:
+            while chunk:
+                if stream is None:
+                    if not chunk.startswith(COMPRESSED):
+                        return
+                    stream = zlib.decompressobj(47)
+                if plain := stream.decompress(chunk, piece_bytes):
+                    yield plain
+                chunk = stream.unused_data if stream.eof else stream.unconsumed_tail
+                if stream.eof:
+                    stream = None
+                    if ends is not None:
+                        ends.append(len(chunk))
     except zlib.error:
-        return "", 0
-    return readable(data), used
+        return
 
 
-def unpack(run: str, starts: list[int], max_bytes: int) -> Iterator[tuple[str, int, int, bool]]:
+def compressed_bytes(data: bytes, piece_bytes: int) -> int:
+    """How many bytes at the start of ``data`` are compressed data."""
+    ends: list[int] = []
+    unpacked = sum(map(len, decompress([data], piece_bytes, ends)))
+    return len(data) - ends[-1] if ends else len(data) * (unpacked > 0)
+
+
+def inflate(data: bytes, piece_bytes: int) -> Iterator[str]:
+    """The text compressed at the start of ``data``, also if it was compressed several times.
+
+    Long text comes in pieces that overlap, so that memory stays bounded and no secret is cut.
+    """
+    chunks, seen = iter([data]), set()  # data may unpack to itself
+    while (first := next(chunks, b"")).startswith(COMPRESSED) and first not in seen:
+        seen.add(first)
+        chunks = decompress(chain([first], chunks), piece_bytes)
+    decoder, before = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for chunk in chain([first], chunks):
+        text = before + decoder.decode(chunk)
+        if is_text(text):
+            yield text
+        before = text[-OVERLAP:]
+
+
+def unpack(run: str, starts: list[int], piece_bytes: int) -> Iterator[tuple[str, int, int, bool]]:
     """Texts in a base64 run: each with its start and end in the run, and whether it was compressed.
 
     A path or a word may stand before the encoded data, so each of ``starts`` and each place after a separator
@@ -107,23 +142,28 @@ def unpack(run: str, starts: list[int], max_bytes: int) -> Iterator[tuple[str, i
         size = BASE64_CHARS
         data = decode(run[at:at + size])
         if packed := data.startswith(COMPRESSED):
-            plain, used = inflate(decode(run[at:]), max_bytes)
+            data = decode(run[at:])
+            used = compressed_bytes(data, piece_bytes)
+            texts = inflate(data[:used], piece_bytes)
         else:
             used = len((plain := readable(data)).encode())
             while at + size < len(run) and used > len(data) - 4:  # the last character may be cut
                 size *= 8
                 data = decode(run[at:at + size])
                 used = len((plain := readable(data)).encode())
-        if plain and used >= BASE64_CHARS * 3 // 4:
-            done = min(at + -(-used * 4 // 3), len(run))
-            yield plain, at, done, packed
+            texts = [plain]
+        if used >= BASE64_CHARS * 3 // 4:
+            end = min(at + -(-used * 4 // 3), len(run))
+            for text in texts:
+                done = end
+                yield text, at, end, packed
 
 
-def unpack_lines(text: str, lines: list[tuple[int, int]], start: np.ndarray, end: np.ndarray, max_bytes: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def unpack_lines(text: str, lines: list[tuple[int, int]], start: np.ndarray, end: np.ndarray, piece_bytes: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Layers in the base64 that stands on ``lines`` of ``text``, each character placed at the lines that it comes from."""
     parts = [text[a:b].rstrip("=") for a, b in lines]
     offsets = [0, *accumulate(map(len, parts))]
-    for plain, at, to, packed in unpack("".join(parts), offsets[:-1], max_bytes):
+    for plain, at, to, packed in unpack("".join(parts), offsets[:-1], piece_bytes):
         first, last = bisect_right(offsets, at) - 1, bisect_right(offsets, to - 1) - 1
         starts = np.array([start[a] for a, _ in lines[first:last + 1]])
         ends = np.array([end[b - 1] for _, b in lines[first:last + 1]])
@@ -139,23 +179,23 @@ def unpack_lines(text: str, lines: list[tuple[int, int]], start: np.ndarray, end
                    ends[np.searchsorted(offsets, at + (stops * 8 - 1) // 6, "right") - 1 - first])
 
 
-def layers(text: str, start: np.ndarray, end: np.ndarray, max_bytes: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def layers(text: str, start: np.ndarray, end: np.ndarray, piece_bytes: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """What ``text`` holds one layer down; ``start`` and ``end`` give each character's span in the original."""
     for escapes, mark in ((URL_ESCAPES, "%"), (UNICODE_ESCAPES, "\\")):
         parts, starts, ends, at = [], [], [], 0
         for m in escapes.finditer(text) if mark in text else ():
-            if (plain := unescape(m[0])) is not None:
-                parts += [text[at:m.start()], plain]
-                starts += [start[at:m.start()], np.full(len(plain), start[m.start()])]
-                ends += [end[at:m.start()], np.full(len(plain), end[m.end() - 1])]
-                at = m.end()
+            plain = unescape(m[0])
+            parts += [text[at:m.start()], plain]
+            starts += [start[at:m.start()], np.full(len(plain), start[m.start()])]
+            ends += [end[at:m.start()], np.full(len(plain), end[m.end() - 1])]
+            at = m.end()
         if parts:
             yield "".join(parts) + text[at:], np.concatenate([*starts, start[at:]]), np.concatenate([*ends, end[at:]])
     for m in BASE64.finditer(text):
         lines = [x.span() for x in BASE64_LINE.finditer(text, m.start(), m.end())]
-        yield from unpack_lines(text, lines, start, end, max_bytes)
+        yield from unpack_lines(text, lines, start, end, piece_bytes)
         for line in lines if len(lines) > 1 else ():  # they may also be separate runs
-            yield from unpack_lines(text, [line], start, end, max_bytes)
+            yield from unpack_lines(text, [line], start, end, piece_bytes)
 
 
 def encoded(text: str) -> bool:
@@ -163,23 +203,26 @@ def encoded(text: str) -> bool:
     return bool("%" in text and URL_ESCAPES.search(text) or "\\" in text and UNICODE_ESCAPES.search(text) or BASE64.search(text))
 
 
-def find_secrets(text: str, max_bytes: int = 1 << 26) -> tuple[list[Span], list[Span]]:
+def find_secrets(text: str, piece_bytes: int = 1 << 21) -> tuple[list[Span], list[Span]]:
     """Secrets of the text itself, and those with all that its layers add.
 
-    ``max_bytes`` bounds what one compressed run may unpack to, so that a crafted run can't fill the memory.
+    Compressed data is unpacked and scanned ``piece_bytes`` at a time, so that a crafted run can't fill the memory.
     """
     base = scan(text)
     if not encoded(text):
         return base, base
     places = np.arange(len(text) + 1)
-    found, seen, work = set(base), set(), [(text, places[:-1], places[1:])]
-    while work:
-        for layer, start, end in layers(*work.pop(), max_bytes):
-            key = layer, hashlib.sha256(start.tobytes() + end.tobytes()).digest()
-            if key not in seen:
-                seen.add(key)
-                found |= {(int(start[a]), kind, int(end[b - 1])) for a, kind, b in scan(layer)}
-                work.append((layer, start, end))
+    found, seen, work = set(base), set(), [layers(text, places[:-1], places[1:], piece_bytes)]
+    while work:  # one layer of each depth is held at a time
+        if (below := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        layer, start, end = below
+        key = hashlib.sha256(layer.encode(errors="surrogatepass") + start.tobytes() + end.tobytes()).digest()
+        if key not in seen:
+            seen.add(key)
+            found |= {(int(start[a]), kind, int(end[b - 1])) for a, kind, b in scan(layer)}
+            work.append(layers(layer, start, end, piece_bytes))
     covered = {(a, b) for a, _, b in base}
     return base, sorted(set(base) | {s for s in found if (s[0], s[2]) not in covered})
 
