@@ -10,8 +10,9 @@ the text in the fewest bits wins.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ from sylvan.session import ship_package
 
 ORDER = 3
 BYTES_AT_ONCE = 1 << 20
+LETTERS = re.compile(r"""[("'«“¿¡]*([^\W\d_]+(?:['’-][^\W\d_]+)*)[^\w]*""")  # a word, with marks around it
+LONGEST_WORD = 40
+USUAL_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,7 @@ class ContextTrees:
 
     ``symbols`` maps a byte to its column (0: before the text, or never seen), ``contexts`` maps
     three columns to a context, ``rows[l]`` maps a context to language l's row in ``bits[l]``.
+    ``usual`` is what the words of labelled texts take in bits per byte; nearly all of them stay below ``most``.
     """
 
     languages: list[str]
@@ -42,6 +47,8 @@ class ContextTrees:
     contexts: np.ndarray
     rows: list[np.ndarray]
     bits: list[np.ndarray]
+    usual: float = 0.0
+    most: float = float("inf")
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language's tree needs for the whole text."""
@@ -57,20 +64,32 @@ class ContextTrees:
         return total
 
 
+def prose(text: str) -> bytes:
+    """The words of a text that are made of letters, in lower case, without marks, keys, numbers and addresses; all of it if it has no such word."""
+    words = " ".join(found[1] for w in text.split() if len(w) <= LONGEST_WORD and (found := LETTERS.fullmatch(w)))
+    return (words or text).lower().encode()
+
+
+def strangeness(bits: float, size: int, usual: float) -> float:
+    """Bits per byte of a text, with some bytes of ``usual`` text added so that a few words can't stand out."""
+    return (bits + USUAL_BYTES * usual) / (size + USUAL_BYTES)
+
+
+def labelled_sample(docs: DataFrame, max_docs: int) -> DataFrame:
+    """About ``max_docs`` texts for each language that ``docs(doc_id, text, lang)`` names, chosen by a hash of the id."""
+    labelled = docs.where("lang is not null and text <> ''")
+    share = F.lit(1.0)
+    for r in labelled.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == r.lang, max_docs / r["count"]).otherwise(share)
+    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def learn_contexts(docs: DataFrame, max_docs: int = 4000) -> ContextTrees | None:
     """Learn from the texts of ``docs(doc_id, text, lang)`` that name a language; None if there are none.
 
     ``max_docs`` bounds the sample for each language: about so many documents are taken, by a hash of the id.
     """
     ship_package(docs.sparkSession)
-    labelled = docs.where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return None
-    share = F.lit(1.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, max_docs / n).otherwise(share)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 20)) < share * (1 << 20))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,9 +101,22 @@ def learn_contexts(docs: DataFrame, max_docs: int = 4000) -> ContextTrees | None
                 gram, n = np.unique(grams, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
-    counts = (sample.select("lang", "text").mapInArrow(run, "lang string, gram bigint, n bigint")
+    counts = (labelled_sample(docs, max_docs).select("lang", "text").mapInArrow(run, "lang string, gram bigint, n bigint")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    return build_trees(sorted(sizes), counts)
+    if not len(counts):
+        return None
+    trees = build_trees(sorted(counts.lang.unique()), counts)
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = list(map(prose, batch.column(0).to_pylist()))
+            bits = [float(shared.value.code_lengths(w).min()) for w in words]
+            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.float64()), pa.array(list(map(len, words)), pa.int64())], ["bits", "size"])
+
+    known = labelled_sample(docs, max_docs).select("text").mapInArrow(measure, "bits double, size bigint").toPandas()
+    usual = float(known.bits.sum() / known["size"].sum())
+    return replace(trees, usual=usual, most=float(np.quantile(strangeness(known.bits, known["size"], usual), 0.999)))
 
 
 def build_trees(languages: list[str], counts: pd.DataFrame) -> ContextTrees:
@@ -157,21 +189,26 @@ def predict_language(docs: DataFrame, trees: ContextTrees | None, *keep: Column
     return named.mapInArrow(run, schema)
 
 
-def keep_recognised(docs: DataFrame, trees: ContextTrees | None, max_bits_per_byte: float = 10.0) -> DataFrame:
+def keep_recognised(docs: DataFrame, trees: ContextTrees | None, slack: float = 2.5) -> DataFrame:
     """The rows of ``docs(text)`` in a language that ``trees`` know, with all their columns.
 
-    Left out are texts without a letter, and those that even the best language codes in ``max_bits_per_byte``
-    or more.  A text coded in 8 is no shorter than its own bytes; the default leaves room for a short sentence
-    with a key or an address in it.  If no language was learned, nothing is recognised.
+    Null and empty texts and others without a letter are left out.  So is text that is strange to every known language:
+    its words take more than ``slack`` times the bits per byte that 999 of 1,000 labelled texts stay below.  Keys, numbers and
+    addresses between words don't count.  If no language was learned, nothing is recognised.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared, at = spark.sparkContext.broadcast(trees), docs.columns.index("text")
 
+    def recognised(text: str | None, known: ContextTrees | None) -> bool:
+        if known is None or not any(map(str.isalpha, text or "")):
+            return False
+        words = prose(text)
+        return strangeness(known.code_lengths(words).min(), len(words), known.usual) <= slack * known.most
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [judge(t, shared.value)[2] for t in batch.column(at).to_pylist()]
-            yield batch.filter(pa.array([b is not None and b < max_bits_per_byte for b in bits], pa.bool_()))
+            yield batch.filter(pa.array([recognised(t, shared.value) for t in batch.column(at).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

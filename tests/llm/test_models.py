@@ -46,6 +46,26 @@ def test_texts_without_a_language(docs):
     assert keep_recognised(docs(), trees).count() == 0
 
 
+def test_foreign_texts_are_left_out_and_keys_do_not_matter(spark, docs, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    trees = learn_contexts(table)
+    foreign = ["Kaupungin keskustassa on vanha tori, jossa myydään joka päivä tuoreita kaloja ja marjoja. Ihmiset tulevat sinne aamulla varhain.",
+               "Şehrin merkezinde her gün taze balık ve meyve satılan eski bir pazar var. İnsanlar sabah erkenden oraya geliyor.",
+               "W centrum miasta jest stary rynek, na którym codziennie sprzedaje się świeże ryby i owoce. Ludzie przychodzą tam wcześnie rano."]
+    # Made up for the test: a key and an address in a short sentence.
+    known = ["The and in of the", "There is the key aG9xQz81LkPw0vTTxE5nU2mJr7Yc at https://example.com/a/b?c=91 in the house", "THE HOUSE AND THE TION!!"]
+    rows = [(i, t) for i, t in enumerate(foreign + known)]
+    assert {r.doc_id for r in keep_recognised(docs(*rows), trees).collect()} == {3, 4, 5}
+    lettered = table.where(F.col("text").rlike(r"\p{L}"))
+    assert keep_recognised(table, trees).count() == lettered.count()
+
+
+def test_empty_training_texts_teach_nothing(docs):
+    table = docs((1, "", "en"), (2, None, "fr"), (3, "some words"))
+    assert learn_contexts(table) is None
+    assert [r.lang_pred for r in predict_language(table, None, "doc_id").collect()] == ["und"] * 3
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = document_quality(spark, sf001).join(truth, "doc_id").where("held_out").collect()
