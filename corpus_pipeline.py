@@ -14,27 +14,30 @@ from sylvan.sources.workspace import new_run_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach."""
+    """Keep documents in a language that the labelled ones teach; null and empty texts go."""
     return language_id.keep_recognised(docs, language_id.learn_contexts(docs))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents with the same text."""
+    """Keep the first of all documents with the same text; null and empty texts count as the same."""
     return exact_dedup.drop_copies(docs, exact_dedup.open_index(spark, f"{new_run_dir(spark, 'digest_index')}/index"))
 
 
 def one_of_each_near_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
+    """Keep the first document of each near-duplicate group; texts without words form one, with fingerprint zero."""
     return simhash.drop_near_copies(docs)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and empty texts hold none and stay."""
     return decontamination.drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents from each source to its target, in the mix's order, with the words taken from each."""
+    """Take documents from each source to its target, in the mix's order, with the words taken from each.
+
+    Null and empty texts have no words to take and go.
+    """
     return mixing.mixed_documents(docs)
 
 
