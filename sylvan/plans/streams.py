@@ -12,7 +12,7 @@ from sylvan.operators import listings as lst
 from sylvan.plans import leaf_models
 from sylvan.sources.tables import read_table, stream_table
 from sylvan.sources.workspace import new_run_dir
-from sylvan.streaming import diagnoses as sd, images as si, listings as sl, prices as sp
+from sylvan.streaming import diagnoses as sd, images as si, listings as sl, prices as sp, profiles
 
 
 def listing_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,6 +35,14 @@ def listing_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return sl.read_upserted(spark, current, f"{run}/table")
 
 
+def listing_drop_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null and distinct counts of every drop of listings, and distinct values up to each drop."""
+    run = new_run_dir(spark, "listing_drop_profile")
+    q = profiles.summary_stream(stream_table(spark, base_dir, "car_listings"), "source_file", f"{run}/table", f"{run}/checkpoint")
+    q.awaitTermination()
+    return profiles.read_profile(spark, f"{run}/table").withColumnRenamed("drop", "source_file")
+
+
 def price_model_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the price model after all listings have streamed in."""
     run = new_run_dir(spark, "price_model_stream")
