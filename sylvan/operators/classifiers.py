@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylvan.functions.schema import with_fields
+from sylvan.operators.kernel_features import KernelFrequencies
 from sylvan.session import ship_package
 from sylvan.sources.workspace import new_run_dir
 
-# Largest random projection matrix (input width x output width doubles) shipped to executors.
-MAX_PROJECTION_BYTES = 512 << 20
-
 
 def _ml(df: DataFrame) -> DataFrame:
     cols = [array_to_vector("features").alias("fv")]
@@ -168,38 +166,20 @@ def predict(model, rows: DataFrame, with_probability: bool = False) -> DataFrame
     return out.select(*cols)
 
 
-def rff_parameters(width: int, gamma: float, dim: int, seed: int = 42):
-    """Random Fourier parameters: ``W ~ N(0, 2 gamma)`` (width x dim), ``b ~ U(0, 2 pi)``."""
-    if width * dim * 8 > MAX_PROJECTION_BYTES:
-        raise ValueError("random feature projection too large to broadcast")
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(width, dim))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dim)
-    return w, b
-
-
 def rbf_features(df: DataFrame, gamma: float, dim: int = 1024, seed: int = 42,
                  out: str = "z") -> DataFrame:
-    """Append ``z = sqrt(2/D) cos(x W + b)`` whose dot products approximate
-    ``exp(-gamma |x - x'|^2)`` (Rahimi and Recht, 2007).
+    """Append ``z``, whose dot products approximate ``exp(-gamma |x - x'|^2)``.
 
-    The projection depends only on the seed and the input width, so every
-    partition maps a row the same way.  It runs as one matrix product per
-    Arrow batch.
+    The features depend only on the seed and the row, so every partition maps a row the same way.
     """
     ship_package(df.sparkSession)
-    width = df.select(F.max(F.size("features"))).first()[0] or 0
-    w, b = rff_parameters(width, gamma, dim, seed)
-    bc = df.sparkSession.sparkContext.broadcast((w, b))
-    scale = math.sqrt(2.0 / dim)
+    frequencies = KernelFrequencies(gamma, dim, seed)
 
     def project(it):
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            x = np.stack([np.asarray(v, dtype=float) for v in pdf["features"]])
-            ww, bb = bc.value
-            z = scale * np.cos(x @ ww + bb)
+            z = frequencies.cosines(np.stack([np.asarray(v, dtype=float) for v in pdf["features"]]))
             pdf = pdf.copy()
             pdf[out] = list(z)
             yield pdf
