@@ -90,3 +90,23 @@ def assign_folds(df: DataFrame, id_col: str, k: int = 10, label_col: str | None
     groups = [label_col] if label_col else None
     ranked = exact_rank(df, [h_col, id_col], h_col=h_col, group_cols=groups)
     return ranked.withColumn(out, ((F.col("rank") - 1) % k).cast("int")).drop("rank")
+
+
+def grouped_split(groups: DataFrame, id_col: str, size_col: str, test_num: int = 3, test_den: int = 10,
+                  seed: int = 42) -> DataFrame:
+    """Add ``h`` and ``split`` to groups of ``size_col`` rows each, so that no group is divided.
+
+    In the order of ``(h, id)``, groups are test until these hold ``ceil(n * test_num / test_den)`` of all ``n`` rows.
+    With groups of one row this is :func:`exact_split`.
+    """
+    hashed = with_hash(groups, id_col, seed)
+    count, n = hashed.agg(F.count(F.lit(1)), F.coalesce(F.sum(size_col), F.lit(0))).first()
+    placed = hashed.withColumn("_bucket", hash_bucket("h", bucket_bits(count)))
+    totals = placed.groupBy("_bucket").agg(F.sum(size_col).alias("_n"))
+    offsets = totals.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_off"))
+    inside = Window.partitionBy("_bucket").orderBy("h", id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum(size_col).over(inside) - F.col(size_col)
+    n_test = (n * test_num + test_den - 1) // test_den
+    return (placed.withColumn("_before", before).join(F.broadcast(offsets), "_bucket")
+            .withColumn("split", F.when(F.col("_before") + F.col("_off") < n_test, "test").otherwise("train"))
+            .drop("_bucket", "_before", "_off"))

@@ -51,12 +51,12 @@ def leaf_vectors(spark: SparkSession, base_dir: str, table: str = "leaf_images")
     return spark.read.parquet(out)
 
 
-def _mapped(rows: DataFrame) -> DataFrame:
+def kernel_rows(rows: DataFrame) -> DataFrame:
     """Rows with the random Fourier features that the SVM works on."""
     return vec.kernel_rows(rows, SVM_GAMMA)
 
 
-def _svm_spec(classes: int) -> nn.NetSpec:
+def svm_spec(classes: int) -> nn.NetSpec:
     """The final SVM settings."""
     return nn.NetSpec("svm", 0, 0, classes, vec.RBF_DIM, vec.SVM_EPOCHS, vec.SVM_BATCH, vec.SEED, vec.NET_LR, cost=SVM_C)
 
@@ -67,11 +67,11 @@ def photo_classifier(v: DataFrame) -> Callable[[DataFrame], DataFrame]:
     Returns a function from rows ``(id, features)`` to ``(id, predicted)``, where ``predicted`` is a label's name.
     """
     names = v.select("label", "label_name").distinct()
-    spec = _svm_spec(vec.n_classes(v))
-    params = nn.fit_many(_mapped(v), [nn.TrainJob(spec)])[0].params
+    spec = svm_spec(vec.n_classes(v))
+    params = nn.fit_many(kernel_rows(v), [nn.TrainJob(spec)])[0].params
 
     def classify(rows: DataFrame) -> DataFrame:
-        found = nn.predict_many(_mapped(rows), {(0, None): (spec, params)})
+        found = nn.predict_many(kernel_rows(rows), {(0, None): (spec, params)})
         return found.join(F.broadcast(names), F.col("predicted") == F.col("label")).select("id", F.col("label_name").alias("predicted"))
 
     return classify
@@ -93,9 +93,9 @@ def compare_families(v: DataFrame, forest_folds: DataFrame | None = None) -> dic
     out = {}
 
     # svm: soft-margin SVM on random Fourier features, all fold fits and the final fit together
-    z_fold, z_test = _mapped(folded), _mapped(test)
-    jobs = [nn.TrainJob(_svm_spec(classes), holdout=f) for f in folds]
-    jobs.append(nn.TrainJob(_svm_spec(classes)))
+    z_fold, z_test = kernel_rows(folded), kernel_rows(test)
+    jobs = [nn.TrainJob(svm_spec(classes), holdout=f) for f in folds]
+    jobs.append(nn.TrainJob(svm_spec(classes)))
     out["svm"] = _network_family(z_fold, z_test, jobs, folds)
 
     # knn: exact neighbours, fold rows excluded from their own fold's candidates
@@ -149,12 +149,12 @@ def test_predictions(v: DataFrame) -> DataFrame:
     def network(kind: str, units: tuple[int, int]) -> nn.NetSpec:
         return nn.NetSpec(kind, *units, classes, width, NET_EPOCHS, NET_BATCH, vec.SEED, vec.NET_LR)
 
-    svm = _svm_spec(classes)
+    svm = svm_spec(classes)
     specs = [network("dense", DENSE_UNITS), network("conv1d", CONV_UNITS)]
     nets = nn.fit_many(train, [nn.TrainJob(s) for s in specs])
-    machine = nn.fit_many(_mapped(train), [nn.TrainJob(svm)])[0]
+    machine = nn.fit_many(kernel_rows(train), [nn.TrainJob(svm)])[0]
     forest = clf.fit_forest(train, FOREST_TREES, FOREST_DEPTH, FOREST_FEATURES, vec.SEED)
-    found = {"svm": nn.predict_many(_mapped(test), {(0, None): (svm, machine.params)}),
+    found = {"svm": nn.predict_many(kernel_rows(test), {(0, None): (svm, machine.params)}),
              "knn": vec.knn_classify(v, KNN_K),
              "forest": clf.predict_forest(forest, test),
              "dense": nn.predict_many(test, {(0, None): (specs[0], nets[0].params)}),
