@@ -42,8 +42,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame
     ends = links.where("from_url is not null and to_url is not null and from_url <> to_url")
     every = urls.select("url").union(ends.select("from_url")).union(ends.select("to_url")).distinct()
     parted = every.select(F.struct("url").alias("address"), url_host("url").alias("host"), url_path("url").alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Only endings with as many labels as some rule has can fit, so a host of many labels has few of them.
+    labels = F.size(F.split("host", r"\."))
+    depths = F.array(*[F.lit(r[0]) for r in rules.where("host is not null").select(labels).distinct().collect()]).cast("array<int>")
+    suffixes = F.transform(F.filter(depths, lambda n: n <= labels), lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
     named = rules.select(F.col("host").alias("suffix"), F.col("path").alias("start"), "action")
     fitting = (parted.withColumn("suffix", F.explode(suffixes)).join(named, "suffix").where(F.startswith("path", F.col("start")))
                .select("address", F.struct(F.length(F.concat("suffix", "start")).alias("length"), (F.col("action") == "allow").alias("allow"),
