@@ -2,14 +2,15 @@
 
 Every word sequence of the training texts counts, so the model grows with them and no
 task holds it whole.  Texts are cut into blocks.  Each block sends its distinct
-sequences, as sorted 64-bit hashes, to the shards of the hash range; a shard adds up
-the training counts and answers each block.  A block then builds the part of the
-automaton that its own texts can visit: sequences seen in training are states, each
+sequences, as sorted 56-bit hashes, to the shards of the hash range; a shard adds up
+the training counts and answers each block.  A block then runs the part of the
+automaton that its own texts visit: sequences seen in training are states, each
 with arcs to its continuations and a failure arc to the next shorter history, whose
-weight makes the probabilities sum to one.  One pass over a text carries the state
-from token to token.
+weight makes the probabilities sum to one.  The state before a token is the longest
+history seen in training, so all tokens of a block take their steps at once.
 
 A hash is sent once by each block, however common the sequence is, so no shard is hot.
+Sorted hashes travel as the gaps between them, and all numbers are compressed.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from sylvan.sources.workspace import new_run_dir
 
 END = b""  # no word is empty
 ADDED = 0.1
-WALKED_TOKENS = 1 << 16
+HASH_BITS = 56  # among ten billion sequences, one in seven million shares its hash
 ROOT = -1
 _SPACE = re.compile(SPACE.encode())
 
@@ -78,7 +79,7 @@ def cut_blocks(docs: DataFrame, order: int, block_bytes: int, folder: str) -> Da
     table = f"text_blocks_{uuid.uuid4().hex}"
     (docs.select("doc_id", "learned", "text")
      .mapInArrow(run, f"doc_id {id_type}, learned boolean, block bigint, row bigint, lead int, last boolean, part binary")
-     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", f"{folder}/blocks").saveAsTable(table))
+     .write.option("compression", "zstd").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", f"{folder}/blocks").saveAsTable(table))
     return spark.table(table)
 
 
@@ -99,7 +100,7 @@ class Sequences:
 def _hash_pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     x = history * np.uint64(0x9E3779B185EBCA87) ^ word
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (x ^ x >> np.uint64(29)) & ~np.uint64(1)
+    return (x ^ x >> np.uint64(29)) >> np.uint64(64 - HASH_BITS) & ~np.uint64(1)
 
 
 def find_sequences(block: pa.Table, order: int) -> Sequences:
@@ -113,7 +114,7 @@ def find_sequences(block: pa.Table, order: int) -> Sequences:
     ends = np.array(ends, np.int64)
     sizes = np.diff(ends, prepend=0)
     place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
-    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) | np.uint64(1)
+    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - HASH_BITS) | np.uint64(1)
     del words
     levels = [word]
     for _ in range(order - 1):
@@ -129,84 +130,58 @@ def find_sequences(block: pa.Table, order: int) -> Sequences:
     return Sequences(hashes, placed, place >= np.repeat(block["lead"].to_numpy(), sizes), ends)
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress unsigned numbers: first all lowest bytes, then the next, so that unused high bytes take no room."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that :func:`pack_numbers` packed."""
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def own_counts(found: Sequences, block: pa.Table) -> np.ndarray:
+    """How often each sequence of a block ends in its own training texts."""
+    counted = found.own & np.repeat(block["learned"].to_numpy(), np.diff(found.ends, prepend=0))
+    return sum(np.bincount(at[counted & (at != ROOT)], minlength=len(found.hashes)) for at in found.at)
+
+
 def count_sequences(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Training counts of all sequences of each block: ``block, shard, counts, n_words, n_distinct``.
+    """Training counts of all sequences of each block in the other blocks: ``block, shard, size, counts, n_words, n_distinct``.
 
-    ``counts`` holds 64-bit numbers in the order of the block's hashes within the shard's range.  The last two
+    ``size`` and packed ``counts`` stand for the block's hashes within the shard's range, in their order.  The last two
     columns add up to the number of training tokens and of distinct ones.  Only shards that a block has hashes for
     get a row from it, so there are never more rows than sequences.
     """
 
     def send(block: pa.Table) -> pa.Table:
         found = find_sequences(block, order)
-        counted = found.own & np.repeat(block["learned"].to_numpy(), np.diff(found.ends, prepend=0))
-        n = sum(np.bincount(at[counted & (at != ROOT)], minlength=len(found.hashes)) for at in found.at).astype(np.int32)
-        shard = (found.hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)  # ranges of hashes, in order
+        n = own_counts(found, block)
+        shard = (found.hashes >> np.uint64(HASH_BITS - 32)) * np.uint64(shards) >> np.uint64(32)  # ranges of hashes, in order
         cuts = np.flatnonzero(np.diff(shard)) + 1
-        hashes, counts = ([x.tobytes() for x in np.split(y, cuts)] for y in (found.hashes, n))
-        return pa.table({"shard": pa.array(shard[[0, *cuts]].astype(np.int32)), "block": pa.array([block["block"][0].as_py()] * len(hashes), pa.int64()),
-                         "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(counts, pa.binary())})
+        starts = np.concatenate(([0], cuts))
+        gaps = np.diff(found.hashes, prepend=np.uint64(0))
+        gaps[starts] = 0
+        gaps, counts = ([pack_numbers(x) for x in np.split(y, cuts)] for y in (gaps, n))
+        return pa.table({"shard": pa.array(shard[starts].astype(np.int32)), "block": pa.array([block["block"][0].as_py()] * len(gaps), pa.int64()),
+                         "size": pa.array(np.diff(starts, append=len(n)).astype(np.int32)), "first": pa.array(found.hashes[starts].view(np.int64)),
+                         "gaps": pa.array(gaps, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
     def add_up(shard: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x, np.uint64) for x in shard["hashes"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.int32) for x in shard["counts"].to_pylist()])
+        sizes, firsts = shard["size"].to_pylist(), shard["first"].to_numpy().view(np.uint64)
+        hashes = [first + np.cumsum(unpack_numbers(x, n)) for first, x, n in zip(firsts, shard["gaps"].to_pylist(), sizes, strict=True)]
+        counts = np.concatenate([unpack_numbers(x, n) for x, n in zip(shard["counts"].to_pylist(), sizes, strict=True)])
         distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
         total = np.bincount(at, counts, len(distinct)).astype(np.int64)
         words = total[(distinct & np.uint64(1)) > 0]
-        answers = np.split(total[at], np.cumsum([len(x) for x in hashes])[:-1])
+        answers = np.split(total[at] - counts.astype(np.int64), np.cumsum(sizes)[:-1])
         once = np.arange(len(hashes)) == 0
-        return pa.table({"block": shard["block"], "shard": shard["shard"], "counts": pa.array([x.tobytes() for x in answers], pa.binary()),
+        return pa.table({"block": shard["block"], "shard": shard["shard"], "size": shard["size"], "counts": pa.array([pack_numbers(x) for x in answers], pa.binary()),
                          "n_words": pa.array(once * words.sum()), "n_distinct": pa.array(once * (words > 0).sum())})
 
-    return (blocks.groupBy("block").applyInArrow(send, "shard int, block bigint, hashes binary, counts binary")
-            .groupBy("shard").applyInArrow(add_up, "block bigint, shard int, counts binary, n_words bigint, n_distinct bigint"))
-
-
-def in_text_order(at: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Number the sequences ``at`` some tokens by where they first stand, so that a walk reads memory in order.
-
-    Returns the new numbers in place of ``at``, and the ``counts`` of these sequences alone.
-    """
-    numbers = np.stack(at, axis=1).ravel()
-    first = np.empty(len(counts) + 1, np.int64)  # the last place is for ROOT
-    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
-    order = numbers[(first[numbers] == np.arange(len(numbers))) & (numbers != ROOT)]
-    new = np.full(len(counts) + 1, ROOT)
-    new[order] = np.arange(len(order))
-    return [new[x] for x in at], counts[order]
-
-
-@dataclass(frozen=True)
-class Automaton:
-    """States and words are numbers of sequences; ``ROOT`` is the empty history.
-
-    ``arcs`` maps a state and a word (``state << 32 | word``) to the sequence of both.  For each sequence, ``scores`` has
-    the log10 probability of its last word, ``after`` the state that follows, ``back`` and ``fail`` its failure arc.
-    """
-
-    arcs: dict[int, int]
-    scores: list[float]
-    after: list[int]
-    back: list[float]
-    fail: list[int]
-
-    def score(self, words: list[int], lead: int = 0) -> float:
-        """Sum of log10 probabilities of all words but the first ``lead``, which are only history."""
-        state, total, skipped = ROOT, 0.0, 0.0
-        arcs, scores, after, back, fail = self.arcs, self.scores, self.after, self.back, self.fail
-        for place, word in enumerate(words):
-            if place == lead:
-                skipped = total
-            while state != ROOT:
-                if (longer := arcs.get(state << 32 | word)) is not None:
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                longer = word
-            total += scores[longer]
-            state = after[longer]
-        return total - skipped if len(words) > lead else 0.0
+    return (blocks.groupBy("block").applyInArrow(send, "shard int, block bigint, size int, first bigint, gaps binary, counts binary")
+            .groupBy("shard").applyInArrow(add_up, "block bigint, shard int, size int, counts binary, n_words bigint, n_distinct bigint"))
 
 
 def word_shares(counts: np.ndarray, n_words: int, n_distinct: int) -> np.ndarray:
@@ -214,25 +189,25 @@ def word_shares(counts: np.ndarray, n_words: int, n_distinct: int) -> np.ndarray
     return (counts + ADDED) / (n_words + ADDED * (n_distinct + 1))
 
 
-def build_automaton(at: list[np.ndarray], counts: np.ndarray, n_words: int, n_distinct: int, prior: float) -> Automaton:
-    """Turn training ``counts`` of a block's sequences, which stand ``at`` its tokens, into weights.
+def run_automaton(at: list[np.ndarray], counts: np.ndarray, n_words: int, n_distinct: int, prior: float) -> np.ndarray:
+    """The log10 probability of each token, from training ``counts`` of the sequences that stand ``at`` the tokens.
 
     After a history seen c times, a word seen n times there has probability (n + prior * p) / (c + prior), where p is
-    its probability after the next shorter history.
+    its probability after the next shorter history.  A state has arcs to the words seen there; for others its failure
+    arc, of weight prior / (c + prior), leads to the next shorter history.
     """
-    share, fail, arcs = word_shares(counts, n_words, n_distinct), np.full(len(counts), ROOT), {}
-    after = np.where(counts > 0, np.arange(len(counts)), ROOT)
-    for k in range(1, len(at)):
-        here = np.flatnonzero(at[k] != ROOT)
-        sequence, first = np.unique(at[k][here], return_index=True)
-        here = here[first]
-        history, shorter, word = at[k - 1][here - 1], at[k - 1][here], at[0][here]
-        share[sequence] = (counts[sequence] + prior * share[shorter]) / (counts[history] + prior)
-        fail[sequence] = shorter
-        seen = counts[sequence] > 0
-        after[sequence] = np.where(seen & (k + 1 < len(at)), sequence, after[shorter])
-        arcs.update(zip((history[seen] << 32 | word[seen]).tolist(), sequence[seen].tolist(), strict=True))
-    return Automaton(arcs, np.log10(share).tolist(), after.tolist(), np.log10(prior / (counts + prior)).tolist(), fail.tolist())
+    seen = np.append(counts, 0)  # the last place is for ROOT
+    shares, fails = [word_shares(seen[at[0]], n_words, n_distinct)], []
+    for shorter, longer in zip(at, at[1:], strict=False):
+        history = np.where(longer == ROOT, 0, seen[np.roll(shorter, 1)])
+        shares.append((seen[longer] + prior * shares[-1]) / (history + prior))
+        fails.append(prior / (history + prior))
+    result, waiting = np.ones(len(at[0])), np.full(len(at[0]), True)
+    for sequence, share, fail in zip(at[:0:-1], shares[:0:-1], fails[::-1], strict=True):
+        arc = waiting & (seen[sequence] > 0)
+        waiting &= ~arc
+        result *= np.where(arc, share, np.where(waiting, fail, 1))
+    return np.log10(np.where(waiting, result * shares[0], result))
 
 
 def score_texts(docs: DataFrame, learn: Column, order: int = 3, prior: float = 100.0, block_bytes: int = 1 << 22, shard_bytes: int = 1 << 23) -> DataFrame:
@@ -242,7 +217,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, prior: float = 1
     ``train_tokens, base_score`` (single words only) and ``score`` (the whole model), both as log10 probabilities.
     Tokens are the words, A-Z in lower case, and one end token.  ``order`` (2 or more) is the longest sequence counted;
     ``prior`` is the weight of the shorter history, in words.  Null and empty texts hold the end token only.
-    Without training texts every token has the same probability.  Words and sequences are told apart by 64-bit hashes.
+    Without training texts every token has the same probability.  Words and sequences are told apart by 56-bit hashes.
     ``block_bytes`` and ``shard_bytes`` of text are what one task counts and adds up at a time.  They don't change the
     result; with more memory for each task, larger ones move less data.
     """
@@ -257,26 +232,18 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, prior: float = 1
 
     def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = find_sequences(block, order)
-        answers = answers.sort_by("shard")["counts"].to_pylist()
-        counts = np.concatenate([np.frombuffer(x, np.int64) for x in answers])
-        del answers
-        leads, ends, rows, at = block["lead"].to_pylist(), found.ends.tolist(), [], 0
-        while len(rows) < len(ends):  # an automaton for some texts at a time stays small
-            start = at
-            to = max(len(rows) + 1, int(np.searchsorted(found.ends, start + WALKED_TOKENS)))
-            placed, seen = in_text_order([x[start:ends[to - 1]] for x in found.at], counts)
-            automaton = build_automaton(placed, seen, n_words, n_distinct, prior)
-            base = np.log10(word_shares(seen, n_words, n_distinct))
-            for lead, end in zip(leads[len(rows):to], ends[len(rows):to], strict=True):
-                words, at = placed[0][at - start:end - start], end
-                own = words[lead:]
-                rows.append((len(own), int((seen[own] > 0).sum()), float(base[own].sum()), automaton.score(words.tolist(), lead)))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+        answers = answers.sort_by("shard")
+        others = [unpack_numbers(x, n) for x, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist(), strict=True)]
+        counts = own_counts(found, block) + np.concatenate(others).astype(np.int64)
+        part = np.repeat(np.arange(len(found.ends)), np.diff(found.ends, prepend=0))[found.own]
+        word = counts[found.at[0][found.own]]
+        base, model = np.log10(word_shares(word, n_words, n_distinct)), run_automaton(found.at, counts, n_words, n_distinct, prior)[found.own]
+        columns = [np.bincount(part, x, len(found.ends)) for x in (None, word > 0, base, model)]
+        columns[1] = columns[1].astype(np.int64)
         return pa.table([block["row"], block["doc_id"], block["learned"], *columns], ["row", "doc_id", "learned", "n_tokens", "n_known", "base", "model"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    walked = (blocks.groupBy("block").cogroup(counted.select("block", "shard", "counts").groupBy("block"))
+    walked = (blocks.groupBy("block").cogroup(counted.select("block", "shard", "size", "counts").groupBy("block"))
               .applyInArrow(walk, f"row bigint, doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, base double, model double"))
     return (walked.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("learned").alias("learned"), F.sum("n_tokens").alias("n_tokens"),
                                       F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("model").alias("score"))

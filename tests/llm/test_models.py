@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylvan.llm.language_id import build_trees, document_languages, judge, keep_recognised, learn_contexts, predict_language
-from sylvan.llm.language_model import score_texts
+from sylvan.llm.language_model import count_sequences, cut_blocks, pack_numbers, score_texts, unpack_numbers
 from sylvan.llm.quality import document_quality, fit_additive, learn_quality, score_quality
 
 
@@ -135,3 +135,18 @@ def test_two_words_of_history_count_unless_told_otherwise(docs):
     rows = [(i, text) for i, text in enumerate(["red tea cold", "hot tea warm"] * 20)]
     pairs, default = (sum(r.score for r in score_texts(docs(*rows), F.lit(True), prior=1, **kw).collect()) for kw in ({"order": 2}, {}))
     assert default > pairs + 5
+
+
+def test_packed_numbers_come_back():
+    for numbers in ([0], [0, 255], [3, 256, 0], [2 ** 64 - 1, 7]):
+        packed = pack_numbers(np.array(numbers, np.uint64))
+        assert unpack_numbers(packed, len(numbers)).tolist() == numbers
+    assert len(pack_numbers(np.arange(1000) % 3)) < 1000
+
+
+def test_blocks_send_few_bytes_for_each_sequence(spark, docs, folder):
+    rng = random.Random(3)
+    table = docs(*[(i, " ".join(str(rng.randint(0, 10 ** 6)) for _ in range(2000))) for i in range(50)])
+    blocks = cut_blocks(table.select("doc_id", F.lit(True).alias("learned"), "text"), 3, 1 << 22, folder)
+    sizes = count_sequences(blocks, 3, 4).agg(F.sum("size"), F.sum(F.length("counts"))).first()
+    assert sizes[0] > 200_000 and sizes[1] < sizes[0]
