@@ -128,3 +128,13 @@ def test_packed_image_holds_masked_pixels(spark, sf001):
     arr = np.frombuffer(packed.data, dtype=np.uint8).reshape(64, 64, 3)
     m = masked.sort_values(["y", "x"])[["b", "g", "r"]].to_numpy().reshape(64, 64, 3)
     np.testing.assert_array_equal(arr, m)
+
+
+def test_votes_for_blocks_are_not_rows(spark, capsys):
+    grad = spark.createDataFrame([(1, 0, 0, 2.0, 0, 1, 0.25), (2, 9, 9, 0.0, 8, 0, 0.5)],
+                                 "image_id long, y int, x int, mag double, bin0 int, bin1 int, frac double")
+    blocks = im.block_histograms(grad, im.hog_weight_table(spark))
+    blocks.explain()
+    assert "Generate" not in capsys.readouterr().out
+    filled = {(r.image_id, r.block): [i for i, v in enumerate(r.h) if v] for r in blocks.collect() if any(r.h)}
+    assert filled == {(1, 0): [0, 1]}
