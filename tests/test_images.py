@@ -138,3 +138,18 @@ def test_votes_for_blocks_are_not_rows(spark, capsys):
     assert "Generate" not in capsys.readouterr().out
     filled = {(r.image_id, r.block): [i for i, v in enumerate(r.h) if v] for r in blocks.collect() if any(r.h)}
     assert filled == {(1, 0): [0, 1]}
+
+
+def test_features_match_the_pixel_steps_without_pixel_rows(spark, capsys):
+    # The made-up images are noise, so every step has something to do.
+    imgs = _image_rows(spark, _made_up_images())
+    valid = imgs.filter(src.is_valid(F.col("image")))
+    blocks = im.block_histograms(im.gradients(im.remove_background(im.resize(valid))), im.hog_weight_table(spark))
+    for compact, layout in ((False, im.hog_layout), (True, im.hog_compact)):
+        found = li.image_features(imgs, compact)
+        found.explain()
+        assert "Generate" not in capsys.readouterr().out
+        got, want = ({r.image_id: r.features for r in rows.collect()} for rows in (found, layout(blocks)))
+        assert got.keys() == want.keys() == {1, 2, 3}
+        for image_id, features in want.items():
+            np.testing.assert_allclose(got[image_id], features, atol=1e-12)
