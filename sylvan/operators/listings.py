@@ -8,6 +8,8 @@ rows (with their long descriptions) just to compare them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,25 +46,16 @@ def null_counts(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Schema report joined to null and distinct counts, one row per column.
 
-    All counts come from one aggregate over the table; the schema rows are
-    built from the DataFrame's own schema.
+    Each column is counted on its own, so a task holds the distinct values of one column at a time.
     """
-    spark = df.sparkSession
-    aggs = []
-    for c in df.columns:
-        col = F.col(f"`{c}`")
-        aggs += [F.count_if(col.isNull()).alias(f"n_{c}"), F.count_distinct(col).alias(f"d_{c}")]
-    counts = df.agg(*aggs)
-    fields = [(i + 1, f.name, f.dataType.simpleString(), f.nullable)
-              for i, f in enumerate(df.schema.fields)]
-    schema_rows = spark.createDataFrame(
-        fields, "position int, column_name string, data_type string, nullable boolean")
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`n_{c}`").alias("null_count"),
-                 F.col(f"`d_{c}`").alias("distinct_count")) for c in df.columns])).alias("s")
-    ).select("s.*")
-    return (schema_rows.join(F.broadcast(stacked), "column_name")
-            .select("position", "column_name", "data_type", "nullable", "null_count", "distinct_count"))
+    counts = []
+    for i, f in enumerate(df.schema.fields):
+        values = df.select(F.col(f"`{f.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        counts.append(values.agg(
+            F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.nullable).alias("nullable"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:

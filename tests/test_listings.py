@@ -83,3 +83,13 @@ def test_null_counts_keep_names_and_order(spark):
     r = lst.null_counts(df)
     assert r.columns == ["a", "b.c", "d"]
     assert tuple(r.first()) == (1, 0, 1)
+
+
+def test_profile_counts_columns_apart(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", 0.5), (1, None, -0.0), (2, " a", 0.0), (None, None, None)], "n int, `t.x` string, d double")
+    profile = lst.column_profile(rows)
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert [tuple(r) for r in profile.orderBy("position").collect()] == [
+        (1, "n", "int", True, 1, 2), (2, "t.x", "string", True, 2, 2), (3, "d", "double", True, 1, 2)]
+    assert [(r.null_count, r.distinct_count) for r in lst.column_profile(rows.limit(0)).collect()] == [(0, 0)] * 3
