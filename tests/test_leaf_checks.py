@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,10 @@ def test_drift_equals_all_pairs(spark):
             exact = within(x) + within(base) - 2 * likeness(x, base).mean()
             assert abs(r.drift - exact) <= max(0.01, 0.1 * abs(exact))
     assert [r.drift for r in kernel_drift(rows, reference.limit(1), 0.01).collect()] == [None] * 4
+
+
+def test_pictures_are_placed_in_parts_of_a_batch():
+    pictures = pd.DataFrame({"image_id": range(2100), "data": [bytes([i % 251]) * 192 for i in range(2100)]})
+    parts = list(near_images._placed([pictures], 10, 8))
+    assert max(p["image_id"].nunique() for p in parts) <= near_images.TILE_ROWS
+    assert pd.concat(parts)["image_id"].drop_duplicates().tolist() == list(range(2100))
